@@ -282,3 +282,7 @@ SELECT area, delivery_date, n_hours, pnl, accuracy,
   sum(perfect) OVER (PARTITION BY area ORDER BY delivery_date) AS cum_perfect
 FROM daily
 """
+
+EXPORT_PRICES_BY_YEAR_SQL = "WITH " + GRID_CTE + r"""
+SELECT year(delivery_date)::INTEGER AS year, area, delivery_date, hour, da_es, id_avg_es, spread, is_padded FROM market
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltframe.operators.series import BLOCK, halo_blocks, running_sums
 from voltframe.plans.features import features_from
-from voltframe.session import work_path
+from voltframe.session import cut_lineage, work_path
 from voltframe.sources.sinks import write_parquet
 
 LOOKBACK = 48
@@ -259,16 +259,16 @@ def daily_lag_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """70 / 15 / 15 split of each area's samples in time order."""
-    return chronological_split_from(lookback_horizon_from(features_from(spark, root)))
+    return chronological_split_from(cut_lineage(lookback_horizon_from(features_from(spark, root))))
 
 
 def random_day_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded 90 / 10 split of the days of the daily lag matrix."""
-    return random_day_split_from(daily_lag_matrix_from(features_from(spark, root)))
+    return random_day_split_from(cut_lineage(daily_lag_matrix_from(features_from(spark, root))))
 
 
 def train_minmax_scaling(spark: SparkSession, root: str) -> DataFrame:
     """Prices and demand scaled with each area's training-period minima and maxima; the fit is written."""
-    rows, params = minmax_fit(features_from(spark, root))
+    rows, params = minmax_fit(cut_lineage(features_from(spark, root)))
     write_parquet(params, work_path(spark, "minmax_params"))
     return minmax_apply(rows, params)

@@ -272,3 +272,53 @@ def train_minmax_scaling(spark: SparkSession, root: str) -> DataFrame:
     rows, params = minmax_fit(cut_lineage(features_from(spark, root)))
     write_parquet(params, work_path(spark, "minmax_params"))
     return minmax_apply(rows, params)
+
+
+PREPARED_INPUTS = ["da_es", "id_avg_es", "demand", "res_forecast"]
+
+
+def prepare_samples_from(features: DataFrame, target: str = "Diff", lookback: int = LOOKBACK, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """The whole preparation chain: target choice, train-fitted scaling, PCA inputs, windows and split.
+
+    Returns the sample table (one row per area and origin with scaled dense
+    lookback arrays of the inputs, the scaled target horizon, the known future
+    renewable forecast, the principal-component scores of the row before the
+    origin, and the split) and the fitted scaling parameters.
+    """
+    from voltframe.plans.transforms import pca_scores_from
+
+    target_col = {"DA": "da_es", "ID": "id_avg_es", "Diff": "spread"}.get(target)
+    if target_col is None:
+        raise ValueError("target must be one of DA, ID, Diff")
+    scaled_cols = sorted({target_col, *PREPARED_INPUTS})
+    rows, params = minmax_fit(features, scaled_cols)
+    scaled = minmax_apply(rows, params, scaled_cols).join(features.select("area", "delivery_date", "hour", "t"),
+                                                           ["area", "delivery_date", "hour"])
+    windows = window_samples(
+        scaled, value_col=f"{target_col}_scaled", lookback=lookback, horizon=horizon,
+        extra={f"lookback_{c}": f"{c}_scaled" for c in PREPARED_INPUTS},
+        future_cols=["res_forecast_scaled"],
+    )
+    split = chronological_split_from(windows.select("area", "origin"))
+    pcs = pca_scores_from(features).select("area", (F.col("t") + 1).alias("origin"), F.col("scores").alias("pca"))
+    samples = (
+        windows.join(split, ["area", "origin"])
+        .join(pcs, ["area", "origin"], "left")
+        .select(
+            "area", "origin", "split", F.lit(target).alias("target_name"),
+            F.col("lookback").alias("target_lookback"),
+            *[F.col(f"lookback_{c}") for c in PREPARED_INPUTS],
+            F.col("future_res_forecast_scaled").alias("future_res_forecast"),
+            "pca", F.col("target").alias("target"),
+        )
+    )
+    return samples, params
+
+
+def prepare_forecast_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare spread samples end to end and write them, with the scaler fit, as tables."""
+    feats = cut_lineage(features_from(spark, root))
+    samples, params = prepare_samples_from(feats)
+    out = work_path(spark, "prepared_samples")
+    write_parquet(params, f"{out}/scaler")
+    return write_parquet(samples, f"{out}/samples", ["split"])

@@ -12,7 +12,10 @@ market area may hold a third of all rows. These operators partition by
   every frame is complete inside its own block.
 
 The carry tables have one row per series and block, so they are small next to
-the data; AQE turns their joins into broadcasts when it sees their size.
+the data; AQE turns their joins into broadcasts when it sees their size. The
+fills and running sums read their input twice (windows and carry), so they
+materialise it once in the shared checkpoint folder; the upstream plan then runs
+once, and a lost executor recomputes nothing before that point.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltframe.session import cut_lineage
+
 BLOCK = "_block"
 
 
@@ -43,33 +48,40 @@ def fill_forward_backward(
     ``order_col`` must be numeric and unique within a series.
     """
     keys = list(keys)
-    blocked = with_block(df, order_col, block_size)
-    inner = Window.partitionBy(*keys, BLOCK).orderBy(order_col)
-    fwd = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = inner.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    blocked = cut_lineage(with_block(df, order_col, block_size))
+    # Both fills use growing frames: Spark re-aggregates a frame that ends at
+    # UNBOUNDED FOLLOWING for every row, so the backward fill runs over the
+    # reversed order instead.
+    fwd = Window.partitionBy(*keys, BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = (
+        Window.partitionBy(*keys, BLOCK)
+        .orderBy(F.col(order_col).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
 
     local = blocked
     for c in cols:
-        local = local.withColumn(f"_ff_{c}", F.last(c, ignorenulls=True).over(fwd)).withColumn(
-            f"_bf_{c}", F.first(c, ignorenulls=True).over(bwd)
-        )
+        local = local.withColumn(f"_ff_{c}", F.last(c, ignorenulls=True).over(fwd))
+    for c in cols:
+        local = local.withColumn(f"_bf_{c}", F.last(c, ignorenulls=True).over(bwd))
 
+    # The block summary comes from the windowed rows: the block's last row holds
+    # its last non-null value and its first row its first. Grouping by the
+    # window's own keys needs no new exchange.
     summary_aggs = []
     for c in cols:
-        present = F.when(F.col(c).isNotNull(), F.col(order_col))
         summary_aggs += [
-            F.max_by(c, present).alias(f"_last_{c}"),
-            F.min_by(c, present).alias(f"_first_{c}"),
+            F.max_by(f"_ff_{c}", F.col(order_col)).alias(f"_last_{c}"),
+            F.min_by(f"_bf_{c}", F.col(order_col)).alias(f"_first_{c}"),
         ]
-    summary = blocked.groupBy(*keys, BLOCK).agg(*summary_aggs)
-    outer = Window.partitionBy(*keys).orderBy(BLOCK)
-    before = outer.rowsBetween(Window.unboundedPreceding, -1)
-    after = outer.rowsBetween(1, Window.unboundedFollowing)
+    summary = local.groupBy(*keys, BLOCK).agg(*summary_aggs)
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,
         BLOCK,
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_cf_{c}") for c in cols],
-        *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cb_{c}") for c in cols],
+        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cb_{c}") for c in cols],
     )
     joined = local.join(carry, on=[*keys, BLOCK], how="left")
     for c in cols:
@@ -96,6 +108,7 @@ def running_sums(
     blocked = df.withColumn(BLOCK, block_col)
     for name, value in sums.items():
         blocked = blocked.withColumn(f"_v_{name}", value)
+    blocked = cut_lineage(blocked)
     inner = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy(*order_cols)
@@ -104,7 +117,8 @@ def running_sums(
     local = blocked
     for name in sums:
         local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(inner))
-    totals = blocked.groupBy(*keys, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    # Block totals from the windowed rows: same keys as the window, so no new exchange.
+    totals = local.groupBy(*keys, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     outer = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, BLOCK, *[F.coalesce(F.sum(f"_t_{n}").over(outer), F.lit(0.0)).alias(f"_c_{n}") for n in sums]

@@ -47,8 +47,12 @@ def market_grid(prices: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
     backward in time per area, in blocks of ``block_hours``.
     """
     entry = F.struct(*[F.col(c) for c in FILLED_PRICES])
-    per_day = prices.where(F.col("hour").between(1, 24)).groupBy("area", "delivery_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", entry))).alias("_hours")
+    # Every day with any row, hour 25 included, gets a map of its hours 1-24;
+    # a day with only an hour-25 row gets an empty map, so all 24 hours are padded.
+    per_day = prices.groupBy("area", "delivery_date").agg(
+        F.map_from_entries(
+            F.filter(F.collect_list(F.struct("hour", entry)), lambda x: x["hour"].between(1, 24))
+        ).alias("_hours")
     )
     grid = per_day.select(
         "area", "delivery_date", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("hour"), "_hours"
@@ -66,20 +70,6 @@ def market_grid(prices: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
         F.col("_row").isNull().alias("is_padded"),
         hour_index(F.col("delivery_date"), F.col("hour")).alias("t"),
     )
-    # Days an area has only hour-25 rows still get their 24 padded hours.
-    only_25 = prices.groupBy("area", "delivery_date").agg(F.max(F.col("hour") <= 24).alias("_any"))
-    grid = grid.unionByName(
-        only_25.where(~F.col("_any"))
-        .select("area", "delivery_date", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("hour"))
-        .select(
-            "area",
-            "delivery_date",
-            "hour",
-            *[F.lit(None).cast("double").alias(c) for c in FILLED_PRICES],
-            F.lit(True).alias("is_padded"),
-            hour_index(F.col("delivery_date"), F.col("hour")).alias("t"),
-        )
-    )
     filled = fill_forward_backward(grid, ["area"], "t", FILLED_PRICES, block_hours)
     return filled.select(
         "area",

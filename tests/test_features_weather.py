@@ -54,3 +54,26 @@ def test_pivot_weather_has_every_site_and_measure(spark, sf001):
 def test_audit_spread_lists_only_mismatches(spark, sf001):
     rows = Fe.audit_spread(spark, sf001).collect()
     assert all(not r.is_da_minus_id and not r.is_id_minus_da for r in rows)
+
+
+def test_asof_by_time_matches_brute_force(spark):
+    import datetime as dt
+
+    from voltframe.plans.features import asof_by_time
+
+    base = dt.datetime(2029, 1, 1)
+    # Targets: hourly, with a stretch before the first observation and after the last.
+    target_hours = [0, 1, 2, 3, 5, 8, 9, 30, 31, 200, 1500, 1501, 3000]
+    # Observations: irregular, one exactly on a target hour, a gap of weeks between some.
+    obs_hours = [2, 6, 9, 28, 1400, 2999]
+    targets = spark.createDataFrame(
+        [(i, base + dt.timedelta(hours=h)) for i, h in enumerate(target_hours)], "id INT, ts TIMESTAMP_NTZ"
+    )
+    timed = spark.createDataFrame(
+        [(base + dt.timedelta(hours=h), float(h)) for h in obs_hours], "valid_time TIMESTAMP_NTZ, v DOUBLE"
+    )
+    # Small blocks, so the carry across blocks is exercised.
+    got = {r.id: r.v for r in asof_by_time(targets, "ts", timed, "valid_time", block_micros=24 * 3600 * 1_000_000).collect()}
+    for i, h in enumerate(target_hours):
+        earlier = [o for o in obs_hours if o <= h]
+        assert got[i] == (float(max(earlier)) if earlier else None), (h, got[i])

@@ -41,9 +41,11 @@ def fill_forward_backward(
     order_col: str,
     cols: Sequence[str],
     block_size: int,
+    backward: bool = True,
 ) -> DataFrame:
     """Fill NULLs with the last earlier non-null value of the same series, then
     leading NULLs with the first later one; a column NULL throughout stays NULL.
+    With ``backward=False`` leading NULLs stay NULL.
 
     ``order_col`` must be numeric and unique within a series.
     """
@@ -85,9 +87,8 @@ def fill_forward_backward(
     )
     joined = local.join(carry, on=[*keys, BLOCK], how="left")
     for c in cols:
-        joined = joined.withColumn(
-            c, F.coalesce(F.col(f"_ff_{c}"), F.col(f"_cf_{c}"), F.col(f"_bf_{c}"), F.col(f"_cb_{c}"))
-        )
+        later = [F.col(f"_bf_{c}"), F.col(f"_cb_{c}")] if backward else []
+        joined = joined.withColumn(c, F.coalesce(F.col(f"_ff_{c}"), F.col(f"_cf_{c}"), *later))
     helper = [f"_{p}_{c}" for c in cols for p in ("ff", "bf", "cf", "cb")]
     return joined.drop(*helper, BLOCK)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.functions.scalar import cyclic, weekday, year_scaled
 from voltframe.operators.series import fill_forward_backward
 from voltframe.plans.prices import BLOCK_HOURS, audit_spread_from, market_prices, value_at_offset
-from voltframe.session import read_table, work_path
+from voltframe.session import cut_lineage, read_table, work_path
 from voltframe.sources import daily_feeds, weather
 from voltframe.sources.sinks import write_parquet
 from voltframe.sources.system import SYSTEM_KEYS, SYSTEM_MEASURES, latest_system, merge_system
@@ -77,17 +77,20 @@ def features_from(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col: str) -> DataFrame:
+def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col: str,
+                 block_micros: int = 32 * 24 * 3600 * 1_000_000) -> DataFrame:
     """Attach the row of ``timed`` with the latest ``time_col`` not after ``target_ts``.
 
-    The lookup runs on a table of distinct times (target hours plus observation
-    times), whose size is the number of hours covered.
+    ``timed`` holds at most one row per time. A lookup over the distinct times
+    of both sides marks the times with an observation and fills that mark
+    forward in time blocks, so no task holds the whole timeline; targets then
+    join the lookup and the observation rows on equal keys.
     """
     times = targets.select(F.col(target_ts).alias("_ts")).distinct().withColumn("_obs", F.lit(None).cast("timestamp_ntz"))
     obs = timed.select(F.col(time_col).alias("_ts"), F.col(time_col).alias("_obs"))
-    w = Window.orderBy("_ts", F.col("_obs").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lookup = times.unionByName(obs).select("_ts", F.last("_obs", ignorenulls=True).over(w).alias("_obs"))
-    lookup = lookup.groupBy("_ts").agg(F.max("_obs").alias("_obs"))
+    marks = times.unionByName(obs).groupBy("_ts").agg(F.max("_obs").alias("_obs"))
+    marks = marks.withColumn("_us", F.unix_micros(F.col("_ts").cast("timestamp")))
+    lookup = fill_forward_backward(marks, [], "_us", ["_obs"], block_micros, backward=False).drop("_us")
     with_time = targets.join(lookup, F.col(target_ts) == F.col("_ts"), "left").drop("_ts")
     return with_time.join(timed, F.col("_obs") == F.col(time_col), "left").drop("_obs", time_col)
 
@@ -163,7 +166,6 @@ def ingest_system_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_system_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
     """Merge newly published system rows into the table at ``table_path``, rewriting only touched months."""
-    from voltframe.session import cut_lineage
 
     touched = incoming.select(F.date_format("delivery_date", "yyyy-MM").alias("month")).distinct()
     existing = spark.read.parquet(table_path).join(touched, "month", "left_semi").drop("month")
@@ -188,7 +190,8 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     sites = [r.name for r in read_table(spark, root, "weather_sites").select("name").orderBy("name").collect()]
     site_tbl = weather.site_means(read_table(spark, root, "weather_readings"))
     wide = weather.wide_weather(site_tbl, sites, name_of=lambda s, m: f"w_{weather.site_slug(s)}_{m}")
-    with_weather = asof_by_time(feats, "ts", wide, "valid_time")
+    # Both are read twice by the as-of attach (its lookup and its joins).
+    with_weather = asof_by_time(cut_lineage(feats), "ts", cut_lineage(wide), "valid_time")
     out = work_path(spark, "feature_table")
     table = write_parquet(with_weather, out, ["area"])
     return table.select(*FEATURE_COLUMNS)

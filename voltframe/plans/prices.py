@@ -20,7 +20,7 @@ from voltframe.functions.scalar import (
     signed_log,
 )
 from voltframe.operators.series import fill_forward_backward, halo_blocks, running_sums, BLOCK
-from voltframe.session import read_table, work_path
+from voltframe.session import cut_lineage, read_table, work_path
 from voltframe.sources import price_files
 from voltframe.sources.sinks import write_csv_by, write_parquet
 
@@ -319,11 +319,13 @@ def ingest_price_files(spark: SparkSession, root: str) -> DataFrame:
     Writes the prices table partitioned by year, the rejected lines and the
     per-file line counts with a closing-footer flag; returns the prices table.
     """
-    lines = _lines(spark, root)
-    parsed = price_files.parse_lines(lines)
+    # The lines are routed, deduplicated and classified once; the three tables
+    # below are derived from that one materialised pass.
+    keyed = cut_lineage(price_files.keyed_lines(_lines(spark, root)).drop("text"))
+    parsed = price_files.parse_keyed(keyed)
     out = work_path(spark, "ingest_price_files")
     write_parquet(price_files.rejected_lines(parsed), f"{out}/rejects")
-    write_parquet(price_files.file_stats(lines), f"{out}/file_stats")
+    write_parquet(price_files.file_stats_keyed(keyed), f"{out}/file_stats")
     prices = price_files.hourly_prices(parsed).withColumn("year", F.year("delivery_date"))
     return write_parquet(prices, f"{out}/prices", ["year"]).select(
         "area", "delivery_date", "hour", *price_files.PRICE_COLUMNS

@@ -122,13 +122,22 @@ def _field_at(fields: Column, pos: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of the valid downloads, classified, split and with its keys checked."""
+    return _key_checks(classify_lines(latest_download_lines(lines)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines of valid downloads with their keys checked and prices parsed.
 
     Columns: the input columns plus ``feed, area, file_date, kind, hour, key_ok``
     and the five price columns (NULL where not given by that feed).
     """
-    classified = _key_checks(classify_lines(latest_download_lines(lines)))
+    return parse_keyed(keyed_lines(lines))
+
+
+def parse_keyed(classified: DataFrame) -> DataFrame:
+    """``parse_lines`` from the output of ``keyed_lines``."""
     per_file = Window.partitionBy("area", "file_date", "file_name")
     header = F.first(
         F.when(F.col("kind") == "header", F.transform(F.col("fields"), lambda x: strip_ws(x))),
@@ -191,7 +200,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def file_stats(lines: DataFrame) -> DataFrame:
     """Per valid download: data lines read and rejected, and whether the closing '*' is present."""
-    classified = _key_checks(classify_lines(latest_download_lines(lines)))
+    return file_stats_keyed(keyed_lines(lines))
+
+
+def file_stats_keyed(classified: DataFrame) -> DataFrame:
+    """``file_stats`` from the output of ``keyed_lines``."""
     return classified.groupBy("area", "file_date", "file_name", "feed", "fetched_at").agg(
         F.count_if(F.col("kind") == "data").alias("n_data_lines"),
         F.count_if((F.col("kind") == "data") & ~F.col("key_ok")).alias("n_rejected"),

@@ -207,3 +207,15 @@ def test_gaussian_forecast_beats_day_before_baseline(feats):
     val = long.where(F.col("split") == "validation").join(scale, "target")
     base = val.agg(F.avg(0.5 * (F.log(F.lit(2 * math.pi)) + F.log(F.col("s") ** 2) + (F.col("y") - F.col("m")) ** 2 / F.col("s") ** 2))).first()[0]
     assert nll < base
+
+
+def test_select_model_chooses_lowest_validation_loss(spark, sf0001):
+    from voltframe.plans.forecasting import RIDGE_GRID, select_model
+
+    rows = select_model(spark, sf0001).collect()
+    assert sorted(r.candidate for r in rows) == sorted(RIDGE_GRID)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1
+    assert chosen[0].val_loss == min(r.val_loss for r in rows)
+    ties = [r.candidate for r in rows if r.val_loss == chosen[0].val_loss]
+    assert chosen[0].candidate == min(ties)

@@ -295,12 +295,14 @@ def audit_spread_from(table: DataFrame) -> DataFrame:
 def missing_price_files_from(lines: DataFrame) -> DataFrame:
     """Expected (area, feed, day) files with no download, over the whole date range of all names."""
     routed = price_files.route_files(lines).select("area", "feed", "file_date").distinct()
-    areas = routed.select("area").distinct()
-    bounds = routed.agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi"))
-    expected = areas.crossJoin(F.broadcast(bounds)).select(
+    # The date range is one aggregate row: two scalars, whatever the data size.
+    bounds = routed.agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi")).first()
+    if bounds.lo is None:
+        return routed.select("area", "feed", F.col("file_date").alias("delivery_date")).limit(0)
+    expected = routed.select("area").distinct().select(
         "area",
         F.explode(F.array(F.lit("DA"), F.lit("ID"))).alias("feed"),
-        F.explode(F.sequence("lo", "hi")).alias("delivery_date"),
+        F.explode(F.sequence(F.lit(bounds.lo), F.lit(bounds.hi))).alias("delivery_date"),
     )
     seen = routed.select("area", "feed", F.col("file_date").alias("delivery_date"))
     return expected.join(seen, ["area", "feed", "delivery_date"], "left_anti")

@@ -155,30 +155,33 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> tuple[float,
     return max(float(at[0]), 0.0), float(at[1])
 
 
+def scores(texts: pd.Series, lexicon: Lexicon, automaton: ahocorasick.Automaton | None) -> np.ndarray:
+    """Probability of the label toxic for each text."""
+    x = np.array([density(fold(t), automaton) if t else 0.0 for t in texts], dtype=float)
+    return 1 / (1 + np.exp(-(lexicon.slope * x + lexicon.offset)))
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id, toxicity`` (0 to 1) for every row; null and empty texts score as texts without entries."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = lexicon.automaton()
         for batch in batches:
-            x = np.array([density(fold(t), automaton) if t else 0.0 for t in batch["text"]])
-            score = 1 / (1 + np.exp(-(lexicon.slope * x + lexicon.offset)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxicity": score})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxicity": scores(batch["text"], lexicon, automaton)})
 
     return docs.select("doc_id", "text").mapInPandas(run, f"{id_field(docs)}, toxicity double")
 
 
-def toxicity_of(text: F.Column, lexicon: Lexicon) -> F.Column:
-    """The same score as a column."""
+def keep_harmless(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, unchanged; null and empty texts stay."""
 
-    @F.pandas_udf("double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("boolean")
+    def harmless(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
-        for batch in batches:
-            x = np.array([density(fold(t), automaton) if t else 0.0 for t in batch], dtype=float)
-            yield pd.Series(1 / (1 + np.exp(-(lexicon.slope * x + lexicon.offset))))
+        for texts in batches:
+            yield pd.Series(scores(texts, lexicon, automaton) < threshold)
 
-    return run(text)
+    return docs.where(harmless("text"))
 
 
 def held_out(doc_id: F.Column, folds: int) -> F.Column:

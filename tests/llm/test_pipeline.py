@@ -8,11 +8,11 @@ import corpus_pipeline
 from voltframe.llm.sentencepiece_codec import decode_tokens, read_model
 
 
-def test_stages_in_turn(spark, sf0001):
-    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+def test_stages_in_turn(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     seen = [docs.count()]
     for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, stage(spark, docs, sf0001)
+        before, docs = docs, stage(spark, docs, sf001)
         if name != "tokens":
             assert docs.columns == before.columns
         docs = spark.createDataFrame(docs.toPandas(), docs.schema)

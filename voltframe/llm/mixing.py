@@ -17,6 +17,7 @@ from voltframe.llm.ordering import hash_bucket, total_before
 from voltframe.session import read_table
 
 MAX_EPOCHS = 3.0
+PARTS = 64
 
 
 def fill_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -95,12 +96,17 @@ def mix(
     drawn = stored(drawn.drop("bucket", "before"), "mix_drawn")
     left = drawn.groupBy("stratum").agg((F.first("need") - F.sum(F.col("size") * F.col("extra"))).alias("rest"))
     miss = F.abs(F.col("rest") - F.col("size"))
+    # Parts of a source are searched on their own first, so that a large one spreads over many tasks.
+    part = F.pmod("key", F.lit(PARTS)).cast("int")
     last = (
         drawn.where("extra = 0 and size > 0")
-        .join(left, "stratum")
+        .withColumn("part", part)
+        .join(left.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["stratum", "part"])
         .where(miss < F.col("rest"))
-        .groupBy("stratum")
+        .groupBy("stratum", "part")
         .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id")).alias("last"))
+        .groupBy("stratum")
+        .agg(F.min("last").alias("last"))
     )
     # Rows that repeat both id and size share a key; only the first of them may be the last one drawn.
     same = Window.partitionBy("stratum", "key", "doc_id").orderBy("extra")

@@ -33,6 +33,8 @@ CONTEXTS = 4_096
 SWEEPS, KEPT = 4, 2
 #: Tokens that one bucket should hold.
 BUCKET_TOKENS = 2_000_000
+#: Documents packed at once; their positions must fit 15 bits.
+BATCH_ROWS = 4_096
 #: A word with this share of the tokens is dealt by context as well; there are at most as many as its inverse.
 FREQUENT = 1 / 1_024
 #: Strength of the parents' pull on contexts with few words.
@@ -167,8 +169,8 @@ def packed_tokens(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFr
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
-            for start in range(0, len(whole), 8_192):
-                batch, number = whole[start : start + 8_192], number + 1
+            for start in range(0, len(whole), BATCH_ROWS):
+                batch, number = whole[start : start + BATCH_ROWS], number + 1
                 found = [word_hashes(t) for t in batch["text"]]
                 sizes = [len(f) for f in found]
                 word = np.concatenate(found)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltframe.llm.frames import free_name, stored
+from voltframe.llm.frames import free_name, pieces, stored
 from voltframe.llm.graph import components
 from voltframe.session import read_table
 
@@ -83,7 +83,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_hash, set_sum, posts`` and the kept bits per row; equal sets have equal hashes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingle_set(t) for t in batch["text"]]
             signatures = [signature(s) for s in sets]
             bits = np.array([b for _, b in signatures]).reshape(-1, WORDS)
@@ -119,7 +119,7 @@ def confirmed(met: DataFrame, docs: DataFrame) -> DataFrame:
     met = stored(met, "met")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [shingle_set(t).view(np.int64) for t in batch["text"]]
             yield pd.DataFrame({"class_id": batch["doc_id"], "shingles": found})
 

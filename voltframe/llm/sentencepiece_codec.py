@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from voltframe.llm.frames import pieces
 from voltframe.session import read_table
 
 MARKER = "▁"
@@ -154,7 +155,7 @@ class Codec:
     """
 
     #: Words remembered by one Python worker; beyond that it starts afresh.
-    MOST_WORDS = 500_000
+    MOST_WORDS = 200_000
     WORDS_A_BATCH = 512
 
     def __init__(self, data: bytes) -> None:
@@ -239,7 +240,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(model)
-        for batch in batches:
+        for batch in pieces(batches):
             known = batch["text"].notna().to_numpy()
             ids = np.full(len(batch), None, dtype=object)
             for i, found in zip(np.flatnonzero(known), own.encode(batch["text"][known].tolist())):
@@ -255,7 +256,7 @@ def decode_tokens(tokens: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(model)
-        for batch in batches:
+        for batch in pieces(batches):
             known = batch["token_ids"].notna().to_numpy()
             texts = np.full(len(batch), None, dtype=object)
             texts[known] = own.decode(batch["token_ids"][known].tolist())

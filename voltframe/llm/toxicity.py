@@ -36,7 +36,7 @@ LOOKALIKES = str.maketrans(
 )
 WORDS = re.compile(r"[^\W\d_]+")
 #: Documents that the lexicon is learned from, at most: a seeded sample of the labelled ones.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6_000
 THRESHOLD = 0.7
 
 

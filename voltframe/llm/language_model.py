@@ -32,7 +32,7 @@ from voltframe.session import read_table
 CONTEXTS = 4_096
 SWEEPS, KEPT = 4, 2
 #: Tokens that one bucket should hold.
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_500_000
 #: Documents packed at once; their positions must fit 15 bits.
 BATCH_ROWS = 4_096
 #: A word with this share of the tokens is dealt by context as well; there are at most as many as its inverse.
@@ -344,11 +344,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 counts[often] = corpus.frequent_counts[bucket.frequent[often]]
                 base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1)))
                 occurs = np.frombuffer(row.occurs, np.uint32)
-                spread = lambda x: np.repeat(np.repeat(x, bucket.pairs), occurs)
-                values = np.ones(int(occurs.sum())), spread(counts > 0), spread(base), np.repeat(np.log10(chance / KEPT), occurs)
                 place, doc = np.frombuffer(row.place, np.uint32), np.frombuffer(row.doc, np.uint16)
                 key, at = np.unique(place.astype(np.int64) << 16 | doc, return_inverse=True)
-                sums = np.column_stack([np.bincount(at, weights=v) for v in values])
+                sums = np.empty((len(key), 4))
+                sums[:, 0] = np.bincount(at)
+                # One value at a time, as each is as long as the bucket has tokens.
+                for i, value in enumerate((np.repeat(counts > 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT))):
+                    sums[:, i + 1] = np.bincount(at, weights=np.repeat(value, occurs))
+                del at
                 cuts = np.searchsorted(key >> 16, np.arange(len(numbers) + 1))
                 docs_of = (key & 0xFFFF).astype(np.uint16)
                 parts = [(docs_of[i:j].tobytes(), sums[i:j].tobytes()) for i, j in zip(cuts, cuts[1:])]

@@ -36,6 +36,7 @@ CASES = [
     ("best_joint_period", S.BEST_JOINT_PERIOD_SQL, ["model", "area"]),
     ("best_worst_forecast", S.BEST_WORST_FORECAST_SQL, [*G, "kind"]),
     ("strategy_scorecard", S.STRATEGY_SCORECARD_SQL, ["model", "area", "strategy"]),
+    ("forecast_submission_conflicts", S.FORECAST_SUBMISSION_CONFLICTS_SQL, ["model", "area", "zone", "delivery_date"]),
     ("score_forecast_submissions", S.SCORE_FORECAST_SUBMISSIONS_SQL, G),
 ]
 

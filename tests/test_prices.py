@@ -18,6 +18,7 @@ CASES = [
     ("missing_price_files", S.MISSING_PRICE_FILES_SQL, ["area", "feed", "delivery_date"]),
     ("intraday_header_layouts", S.INTRADAY_HEADER_LAYOUTS_SQL, ["layout"]),
     ("irregular_days", S.IRREGULAR_DAYS_SQL, ["area", "delivery_date"]),
+    ("intraday_best_bid_spread", S.INTRADAY_BEST_BID_SPREAD_SQL, ["area", "delivery_date", "hour"]),
     ("band_violations", S.BAND_VIOLATIONS_SQL, ["area", "delivery_date", "hour"]),
     ("day_profile", S.DAY_PROFILE_SQL, ["area", "hour"]),
     ("spread_summary", S.SPREAD_SUMMARY_SQL, ["area"]),

@@ -38,6 +38,37 @@ def latest_submissions(subs: DataFrame) -> DataFrame:
     return agg.select(*SUBMISSION_KEY, "_v.f", "_v.scale")
 
 
+def submission_conflicts_from(subs: DataFrame) -> DataFrame:
+    """Per model, area, zone and day: values submitted more than once, and how far the last lies from the first.
+
+    Versions are ordered by issue time, then id. Days without a resubmitted value are left out.
+    """
+    value = ["model", "area", "zone", "target", "delivery_date", "step", "quantile"]
+    order = F.struct("issued_at", "forecast_id")
+    # The structs keep a NULL forecast, which the plain functions would pass over.
+    versions = subs.groupBy(*value).agg(
+        F.count("*").alias("n"),
+        F.min_by(F.struct("f"), order)["f"].alias("first_f"),
+        F.max_by(F.struct("f"), order)["f"].alias("last_f"),
+        F.min("issued_at").alias("first_at"),
+        F.max("issued_at").alias("last_at"),
+    )
+    move = F.abs(F.col("last_f") - F.col("first_f"))
+    return versions.where("n > 1").groupBy("model", "area", "zone", "delivery_date").agg(
+        F.count("*").alias("n_resubmitted"),
+        F.count_if(~F.col("first_f").eqNullSafe(F.col("last_f"))).alias("n_changed"),
+        F.avg(move).alias("mean_abs_move"),
+        F.max(move).alias("max_abs_move"),
+        F.min("first_at").cast("timestamp_ntz").alias("first_issued_at"),
+        F.max("last_at").cast("timestamp_ntz").alias("last_issued_at"),
+    )
+
+
+def forecast_submission_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose forecasts were submitted more than once, to audit late resubmissions."""
+    return submission_conflicts_from(read_table(spark, root, "forecast_submissions"))
+
+
 def actuals_long(grid: DataFrame) -> DataFrame:
     """Realised values per area, day, hour and target."""
     return grid.select(

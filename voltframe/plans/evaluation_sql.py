@@ -246,3 +246,23 @@ SELECT model, area, target, count(*) AS n, sqrt(avg((y - f) * (y - f))) AS rmse,
   sum(CASE WHEN f * y > 0 THEN abs(y) ELSE -abs(y) END) AS revenue
 FROM pp GROUP BY ALL
 """
+
+FORECAST_SUBMISSION_CONFLICTS_SQL = r"""
+WITH ranked AS (
+  SELECT *, count(*) OVER v AS n,
+    row_number() OVER (v ORDER BY issued_at, forecast_id) AS r,
+  FROM forecast_submissions
+  WINDOW v AS (PARTITION BY model, area, zone, target, delivery_date, step, quantile)
+),
+moved AS (
+  SELECT a.*, b.f AS last_f, b.issued_at AS last_at
+  FROM ranked a JOIN ranked b
+    ON (a.model, a.area, a.zone, a.target, a.delivery_date, a.step) = (b.model, b.area, b.zone, b.target, b.delivery_date, b.step)
+    AND a.quantile IS NOT DISTINCT FROM b.quantile AND a.r = 1 AND b.r = b.n AND a.n > 1
+)
+SELECT model, area, zone, delivery_date, count(*) AS n_resubmitted,
+  count(*) FILTER (WHERE f IS DISTINCT FROM last_f) AS n_changed,
+  avg(abs(last_f - f)) AS mean_abs_move, max(abs(last_f - f)) AS max_abs_move,
+  min(issued_at) AS first_issued_at, max(last_at) AS last_issued_at
+FROM moved GROUP BY ALL
+"""

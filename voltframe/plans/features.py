@@ -36,8 +36,9 @@ def drivers_from(spark: SparkSession, root: str) -> DataFrame:
 
 def filled_system(system_rows: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Latest publication per hour, each measure filled forward then backward in time per area."""
+    # A day has up to 25 market hours, so each day takes 25 places in the order.
     latest = latest_system(system_rows).withColumn(
-        "t", F.unix_date("delivery_date").cast("bigint") * 24 + F.col("hour").cast("bigint") - 1
+        "t", F.unix_date("delivery_date").cast("bigint") * 25 + F.col("hour").cast("bigint") - 1
     )
     filled = fill_forward_backward(latest, ["area"], "t", SYSTEM_MEASURES, block_hours)
     return filled.select(*SYSTEM_KEYS, *SYSTEM_MEASURES)

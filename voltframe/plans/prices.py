@@ -366,10 +366,23 @@ def intraday_header_layouts(spark: SparkSession, root: str) -> DataFrame:
 
 def irregular_days(spark: SparkSession, root: str) -> DataFrame:
     """Market days whose day-ahead file does not hold exactly 24 distinct hours."""
-    counts = price_files.day_ahead_hour_counts(price_files.parse_lines(_lines(spark, root)))
+    counts = price_files.day_ahead_hour_counts(price_files.keyed_lines(_lines(spark, root)))
     return counts.where(F.col("n_hours") != 24)
 
 
+def intraday_best_bid_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Gap between the highest and lowest intraday price per hour, beside the day-ahead to intraday spread.
+
+    Prices are taken as published, so a gap is negative where the published
+    maximum lies below the minimum.
+    """
+    return parsed_prices(_lines(spark, root)).select(
+        "area", "delivery_date", "hour", "id_max_es", "id_min_es",
+        (F.col("id_max_es") - F.col("id_min_es")).alias("bid_gap"),
+        (F.col("da_es") - F.col("id_avg_es")).alias("spread"),
+    )
+
+
 def band_violations(spark: SparkSession, root: str) -> DataFrame:
     """Intraday hours whose mean lies outside its own band."""
     return band_violations_from(parsed_prices(_lines(spark, root)))

@@ -165,9 +165,13 @@ FROM per_file GROUP BY layout
 """
 
 IRREGULAR_DAYS_SQL = "WITH " + LATEST_LINES_CTE + r"""
-SELECT area, file_date AS delivery_date, count(DISTINCT hour) AS n_hours
-FROM checked WHERE kind = 'data' AND key_ok AND feed = 'DA'
-GROUP BY area, file_date HAVING count(DISTINCT hour) <> 24
+SELECT area, file_date AS delivery_date, count(DISTINCT hour) FILTER (WHERE kind = 'data' AND key_ok) AS n_hours
+FROM checked WHERE feed = 'DA'
+GROUP BY area, file_date HAVING count(DISTINCT hour) FILTER (WHERE kind = 'data' AND key_ok) <> 24
+"""
+
+INTRADAY_BEST_BID_SPREAD_SQL = "WITH " + PRICES_CTE + r"""
+SELECT area, delivery_date, hour, id_max_es, id_min_es, id_max_es - id_min_es AS bid_gap, da_es - id_avg_es AS spread FROM prices
 """
 
 BAND_VIOLATIONS_SQL = "WITH " + PRICES_CTE + r"""

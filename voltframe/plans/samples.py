@@ -300,7 +300,8 @@ def prepare_samples_from(features: DataFrame, target: str = "Diff", lookback: in
         future_cols=["res_forecast_scaled"],
     )
     split = chronological_split_from(windows.select("area", "origin"))
-    pcs = pca_scores_from(features).select("area", (F.col("t") + 1).alias("origin"), F.col("scores").alias("pca"))
+    # Components follow the scaler: both are fitted on each area's training rows alone.
+    pcs = pca_scores_from(rows, fit_on="_train").select("area", (F.col("t") + 1).alias("origin"), F.col("scores").alias("pca"))
     samples = (
         windows.join(split, ["area", "origin"])
         .join(pcs, ["area", "origin"], "left")

@@ -246,11 +246,12 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def day_ahead_hour_counts(parsed: DataFrame) -> DataFrame:
-    """Distinct accepted hours per area and day of the latest day-ahead downloads."""
+def day_ahead_hour_counts(keyed: DataFrame) -> DataFrame:
+    """Distinct accepted hours per area and day of the latest day-ahead downloads; 0 for a file without any."""
+    accepted = F.when(F.col("key_ok") & (F.col("kind") == "data"), F.col("hour"))
     return (
-        parsed.where(F.col("key_ok") & (F.col("feed") == "DA"))
+        keyed.where(F.col("feed") == "DA")
         .groupBy("area", "file_date")
-        .agg(F.count_distinct("hour").alias("n_hours"))
+        .agg(F.count_distinct(accepted).alias("n_hours"))
         .select("area", F.col("file_date").alias("delivery_date"), "n_hours")
     )

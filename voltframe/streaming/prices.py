@@ -41,9 +41,9 @@ def upsert_batch(batch: DataFrame, table_root: str) -> None:
     lines = merged.drop("file_date")
     parsed = price_files.parse_lines(lines)
     prices = price_files.hourly_prices(parsed).withColumn("file_date", F.col("delivery_date"))
-    overwrite_partitions(prices, f"{table_root}/prices", "file_date")
+    overwrite_partitions(prices, f"{table_root}/prices", "file_date", merged)
     rejects = price_files.route_files(price_files.rejected_lines(parsed)).select("file_name", "fetched_at", "line_no", "line", "file_date")
-    overwrite_partitions(rejects, f"{table_root}/rejects", "file_date")
+    overwrite_partitions(rejects, f"{table_root}/rejects", "file_date", merged)
 
 
 def run_price_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
@@ -62,8 +62,8 @@ def run_price_stream(spark: SparkSession, landing: str, table_root: str, checkpo
 
 def read_prices(spark: SparkSession, table_root: str) -> DataFrame:
     """The streamed prices table."""
-    return spark.read.parquet(f"{table_root}/prices").select(*PRICE_COLUMNS)
+    return spark.read.parquet(f"{table_root}/prices").where("area IS NOT NULL").select(*PRICE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(f"{table_root}/rejects").select("file_name", "fetched_at", "line_no", "line")
+    return spark.read.parquet(f"{table_root}/rejects").where("file_name IS NOT NULL").select("file_name", "fetched_at", "line_no", "line")

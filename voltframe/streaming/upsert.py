@@ -32,8 +32,14 @@ def stored_partitions(spark: SparkSession, path: str, schema: str, part_col: str
     return stored.join(F.broadcast(touched), part_col, "left_semi")
 
 
-def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
-    """Replace the partitions present in ``df`` and leave all others alone."""
+def overwrite_partitions(df: DataFrame, path: str, part_col: str, touched: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df`` and leave all others alone.
+
+    Partitions in ``touched`` are replaced even if ``df`` has no row for them: each gets
+    a row that is NULL in all other columns, which readers leave out.
+    """
+    if touched is not None:
+        df = df.unionByName(touched.select(part_col).distinct(), allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -32,7 +32,7 @@ from voltframe.session import read_table
 CONTEXTS = 4_096
 SWEEPS, KEPT = 4, 2
 #: Tokens that one bucket should hold.
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 2_000_000
 #: Documents packed at once; their positions must fit 15 bits.
 BATCH_ROWS = 4_096
 #: A word with this share of the tokens is dealt by context as well; there are at most as many as its inverse.
@@ -159,6 +159,19 @@ class Bucket:
             yield tables, customers, parent_tables
 
 
+#: What a bucket adds to a document: unknown tokens and the two scores.
+SUMS = np.dtype([("unknown", np.uint32), ("base", np.float64), ("score", np.float32)])
+
+
+def split_arrays(data: bytes, length: int, *kinds) -> list[np.ndarray]:
+    """Arrays of one length and different types that stand one after the other."""
+    out, at = [], 0
+    for kind in map(np.dtype, kinds):
+        out.append(np.frombuffer(data, kind, length, at))
+        at += kind.itemsize * length
+    return out
+
+
 def parent_pull(corpus: Corpus, totals: Totals, words: int) -> np.ndarray:
     return np.full(words, (STRENGTH + corpus.parent_discount * totals.parent_tables) / (corpus.words + 1))
 
@@ -192,7 +205,7 @@ def packed_tokens(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFr
                         out.append((b, number, *blobs))
                 ids = batch["doc_id"]
                 known = ids.notna().to_numpy()
-                out.append((-number - 1, number, ids.where(known, "0").astype(np.int64).to_numpy().tobytes(), known.tobytes(), mark.tobytes(), b""))
+                out.append((-number - 1, number, ids.where(known, "0").astype(np.int64).to_numpy().tobytes(), known.tobytes(), mark.tobytes(), np.array(sizes).tobytes()))
                 yield pd.DataFrame(out, columns=["bucket", "batch", "words", "runs", "context", "doc"])
 
     # Ids travel as text, since missing ones would turn the others into floating-point numbers.
@@ -207,7 +220,7 @@ def gathered(tokens: DataFrame, frequent: np.ndarray) -> DataFrame:
         bucket = int(rows["bucket"].iloc[0])
         if bucket < 0:
             r = rows.iloc[0]
-            return pd.DataFrame([(bucket, b"", b"", b"", b"", b"", r.words + r.runs + r.context, b"", np.int64(r.batch).tobytes())], columns=COLUMNS)
+            return pd.DataFrame([(bucket, b"", b"", b"", b"", b"", r.words + r.runs + r.context + r.doc, b"", np.int64(r.batch).tobytes())], columns=COLUMNS)
         rows = rows.sort_values("batch")
         read = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name]]
         sizes = [len(x) // 2 for x in rows["doc"]]
@@ -346,27 +359,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 occurs = np.frombuffer(row.occurs, np.uint32)
                 place, doc = np.frombuffer(row.place, np.uint32), np.frombuffer(row.doc, np.uint16)
                 key, at = np.unique(place.astype(np.int64) << 16 | doc, return_inverse=True)
-                sums = np.empty((len(key), 4))
-                sums[:, 0] = np.bincount(at)
+                sums = np.empty(len(key), SUMS)
                 # One value at a time, as each is as long as the bucket has tokens.
-                for i, value in enumerate((np.repeat(counts > 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT))):
-                    sums[:, i + 1] = np.bincount(at, weights=np.repeat(value, occurs))
+                values = np.repeat(counts == 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT)
+                for name, value in zip(SUMS.names, values):
+                    sums[name] = np.bincount(at, weights=np.repeat(value, occurs))
                 del at
                 cuts = np.searchsorted(key >> 16, np.arange(len(numbers) + 1))
                 docs_of = (key & 0xFFFF).astype(np.uint16)
-                parts = [(docs_of[i:j].tobytes(), sums[i:j].tobytes()) for i, j in zip(cuts, cuts[1:])]
+                parts = [(docs_of[i:j].tobytes(), b"".join(sums[n][i:j].tobytes() for n in SUMS.names)) for i, j in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({"batch": numbers, "ids": b"", "docs": [a for a, _ in parts], "sums": [b for _, b in parts]})
 
     def assemble(rows: pd.DataFrame) -> pd.DataFrame:
         ids = next(x for x in rows["ids"] if x)
-        n = len(ids) // 11
-        doc_id, known, mark = np.frombuffer(ids[: 8 * n], np.int64), np.frombuffer(ids[8 * n : 9 * n], bool), np.frombuffer(ids[9 * n :], np.uint16)
-        sums = np.zeros((n, 4))
+        n = len(ids) // 19
+        doc_id, known, mark, size = split_arrays(ids, n, np.int64, bool, np.uint16, np.int64)
+        sums = np.zeros((n, 3))
         for docs_of, part in sorted(zip(rows["docs"], rows["sums"])):
-            sums[np.frombuffer(docs_of, np.uint16)] += np.frombuffer(part).reshape(-1, 4)
+            at = np.frombuffer(docs_of, np.uint16)
+            for i, value in enumerate(split_arrays(part, len(at), *[SUMS[name] for name in SUMS.names])):
+                sums[at, i] += value
         out = pd.DataFrame({"doc_id": pd.array(doc_id, dtype="Int64"), "held_out": mark < TRAIN})
         out.loc[~known, "doc_id"] = pd.NA
-        return out.assign(n_tokens=sums[:, 0].astype(int), n_known=sums[:, 1].astype(int), train_tokens=corpus.tokens, base_score=sums[:, 2], score=sums[:, 3])
+        n_known = size - sums[:, 0].astype(int)
+        return out.assign(n_tokens=size, n_known=n_known, train_tokens=corpus.tokens, base_score=sums[:, 1], score=sums[:, 2])
 
     partial = state.mapInPandas(score, "batch long, ids binary, docs binary, sums binary")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

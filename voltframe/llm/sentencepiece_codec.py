@@ -155,12 +155,15 @@ class Codec:
     """
 
     #: Words remembered by one Python worker; beyond that it starts afresh.
-    MOST_WORDS = 200_000
+    MOST_WORDS = 500_000
     WORDS_A_BATCH = 512
 
     def __init__(self, data: bytes) -> None:
         self.model = PieceModel.parse(data)
         self.tokenizer = build_tokenizer(self.model)
+        # The same without a normaliser, for words that are normalised already.
+        self.plain = Tokenizer.from_str(self.tokenizer.to_str())
+        self.plain.normalizer = normalizers.Sequence([])
         self.by_word = self.tokenizer.pre_tokenizer is not None and self.tokenizer.get_vocab_size() == len(self.model.pieces)
         self.opens = np.array([p.startswith(MARKER) for p, _, _ in self.model.pieces])
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
@@ -184,26 +187,21 @@ class Codec:
         """Token ids of each text."""
         if not self.by_word:
             return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        out = []
-        for text in texts:
-            words = WORD_PARTS.findall(self.normalized(text))
-            if new := {w for w in words if w not in self.words}:
-                if len(self.words) + len(new) > self.MOST_WORDS:
-                    self.words.clear()
-                    new = set(words)
-                self._learn(list(new))
-            out.append(np.frombuffer(b"".join([self.words[w] for w in words]), np.int32))
-        return out
+        parts = [WORD_PARTS.findall(self.normalized(text)) for text in texts]
+        if new := {w for words in parts for w in words if w not in self.words}:
+            if len(self.words) + len(new) > self.MOST_WORDS:
+                self.words.clear()
+                new = {w for words in parts for w in words}
+            self._learn(list(new))
+        known = self.words
+        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in parts]
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if w[0] == MARKER and len(w) > 1 and w[1] != MARKER]
         # Texts made of plain words: the pieces that open with a marker show where each word starts.
         texts = ["".join(plain[i : i + self.WORDS_A_BATCH]) for i in range(0, len(plain), self.WORDS_A_BATCH)]
         odd = [w for w in words if w[0] != MARKER or len(w) == 1 or w[1] == MARKER]
-        normalizer = self.tokenizer.normalizer
-        self.tokenizer.normalizer = normalizers.Sequence([])
-        found = self.tokenizer.encode_batch_fast(texts + odd, add_special_tokens=False)
-        self.tokenizer.normalizer = normalizer
+        found = self.plain.encode_batch_fast(texts + odd, add_special_tokens=False)
         if texts:
             ids = np.concatenate([np.array(e.ids, np.int32) for e in found[: len(texts)]])
             starts = np.flatnonzero(self.opens[ids])

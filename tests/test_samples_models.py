@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltframe.functions.scalar import shifted_log, signed_log
 from voltframe.operators import linear, pca
-from voltframe.operators.series import fill_forward_backward, running_sums
+from voltframe.operators.series import fill_gaps, fill_timeline, running_sums
 from voltframe.plans import forecasting as FC
 from voltframe.plans import samples as S
 from voltframe.plans.features import features_from
@@ -85,16 +85,23 @@ def test_minmax_fits_on_training_rows_only(spark):
     assert out == [0.0, 1.0, 1.5]
 
 
-def test_fill_forward_then_backward_across_blocks(spark):
+def test_fill_forward_then_backward(spark):
     vals = [None, 2.0, None, 5.0, None]
     df = spark.createDataFrame([("A", i, v) for i, v in enumerate(vals)], "k string, t long, v double")
-    got = [r.v for r in fill_forward_backward(df, ["k"], "t", ["v"], block_size=2).orderBy("t").collect()]
+    got = [r.v for r in fill_gaps(df, ["k"], "t", ["v"]).orderBy("t").collect()]
     assert got == [2.0, 2.0, 2.0, 5.0, 5.0]
 
 
-def test_running_sums_across_blocks(spark):
+def test_timeline_carries_values_over_empty_blocks(spark):
+    vals = [None, 2.0, 3.0, None, None, None, None, None, 5.0, None]
+    df = spark.createDataFrame(list(enumerate(vals)), "t long, v double")
+    got = [r.v for r in fill_timeline(df, "t", "v", block_size=2).orderBy("t").collect()]
+    assert got == [None, 2.0, 3.0, 3.0, 3.0, 3.0, 3.0, 3.0, 5.0, 5.0]
+
+
+def test_running_sums(spark):
     df = spark.createDataFrame([("A", i, float(i)) for i in range(50)], "k string, t long, v double")
-    got = [r.c for r in running_sums(df, ["k"], ["t"], F.floor(F.col("t") / 7), {"c": F.col("v")}).orderBy("t").collect()]
+    got = [r.c for r in running_sums(df, ["k"], ["t"], {"c": F.col("v")}).orderBy("t").collect()]
     assert got == [float(sum(range(i + 1))) for i in range(50)]
 
 

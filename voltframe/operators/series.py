@@ -1,21 +1,14 @@
-"""Ordered operations over long time series, split into blocks of time.
-
-A window partitioned only by series sends a whole series to one task; one
-market area may hold a third of all rows. These operators partition by
-``(series keys, block)`` instead and join back a small per-block carry:
-
-* forward and backward fill: the last (first) non-null value of earlier (later)
-  blocks fills what the block itself cannot;
-* running sums: the total of earlier blocks is added to the in-block sum;
-* bounded frames (lookbacks and horizons): each row is copied into the
-  neighbouring block when it lies within the frame's reach of the boundary, so
-  every frame is complete inside its own block.
-
-The carry tables have one row per series and block, so they are small next to
-the data; AQE turns their joins into broadcasts when it sees their size. The
-fills and running sums read their input twice (windows and carry), so they
-materialise it once in the shared checkpoint folder; the upstream plan then runs
-once, and a lost executor recomputes nothing before that point.
+"""Ordered operations over hourly and daily series.
+
+A series has at most 25 rows a day, so its length is set by the calendar: gap fills
+and running sums are plain windows over one series, and the data grows by the number
+of series. Two kinds of work are split further, into blocks of time:
+
+* bounded frames (lookbacks and horizons), whose arrays are many times larger than
+  their rows: each row is copied into the neighbouring block when it lies within the
+  frame's reach of the boundary, so every frame is complete inside its own block;
+* filling forward along one timeline that all series share: the last value of earlier
+  blocks fills what the block itself cannot.
 """
 
 from __future__ import annotations
@@ -35,100 +28,44 @@ def with_block(df: DataFrame, order_col: str, block_size: int) -> DataFrame:
     return df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
 
 
-def fill_forward_backward(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    cols: Sequence[str],
-    block_size: int,
-    backward: bool = True,
-) -> DataFrame:
-    """Fill NULLs with the last earlier non-null value of the same series, then
-    leading NULLs with the first later one; a column NULL throughout stays NULL.
-    With ``backward=False`` leading NULLs stay NULL.
+def fill_gaps(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str]) -> DataFrame:
+    """Fill NULLs with the last earlier non-null value of the same series, then leading
+    NULLs with the first later one; a column NULL throughout stays NULL.
 
-    ``order_col`` must be numeric and unique within a series.
+    ``order_col`` must be unique within a series.
     """
-    keys = list(keys)
-    blocked = cut_lineage(with_block(df, order_col, block_size))
-    # Both fills use growing frames: Spark re-aggregates a frame that ends at
-    # UNBOUNDED FOLLOWING for every row, so the backward fill runs over the
-    # reversed order instead.
-    fwd = Window.partitionBy(*keys, BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(F.col(order_col).desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both frames grow row by row; one that ends at UNBOUNDED FOLLOWING would be aggregated anew for every row.
+    growing = (Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(*growing)
+    later = Window.partitionBy(*keys).orderBy(F.col(order_col).desc()).rowsBetween(*growing)
+    return df.withColumns(
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.last(c, ignorenulls=True).over(later)) for c in cols}
     )
 
-    local = blocked
-    for c in cols:
-        local = local.withColumn(f"_ff_{c}", F.last(c, ignorenulls=True).over(fwd))
-    for c in cols:
-        local = local.withColumn(f"_bf_{c}", F.last(c, ignorenulls=True).over(bwd))
-
-    # The block summary comes from the windowed rows: the block's last row holds
-    # its last non-null value and its first row its first. Grouping by the
-    # window's own keys needs no new exchange.
-    summary_aggs = []
-    for c in cols:
-        summary_aggs += [
-            F.max_by(f"_ff_{c}", F.col(order_col)).alias(f"_last_{c}"),
-            F.min_by(f"_bf_{c}", F.col(order_col)).alias(f"_first_{c}"),
-        ]
-    summary = local.groupBy(*keys, BLOCK).agg(*summary_aggs)
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *keys,
-        BLOCK,
-        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_cf_{c}") for c in cols],
-        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cb_{c}") for c in cols],
-    )
-    joined = local.join(carry, on=[*keys, BLOCK], how="left")
-    for c in cols:
-        later = [F.col(f"_bf_{c}"), F.col(f"_cb_{c}")] if backward else []
-        joined = joined.withColumn(c, F.coalesce(F.col(f"_ff_{c}"), F.col(f"_cf_{c}"), *later))
-    helper = [f"_{p}_{c}" for c in cols for p in ("ff", "bf", "cf", "cb")]
-    return joined.drop(*helper, BLOCK)
-
-
-def running_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    block_col: Column,
-    sums: dict[str, Column],
-) -> DataFrame:
+
+def fill_timeline(df: DataFrame, order_col: str, col: str, block_size: int) -> DataFrame:
+    """Fill NULLs of ``col`` with its last earlier non-null value along one timeline.
+
+    The timeline is cut into blocks of ``block_size``, so no task holds all of it; only
+    one value for each block is carried over. ``order_col`` must be numeric and unique.
+    """
+    # Read twice, for the blocks and for what they hand on.
+    blocked = cut_lineage(with_block(df, order_col, block_size))
+    ends = blocked.groupBy(BLOCK).agg(F.max_by(col, F.when(F.col(col).isNotNull(), F.col(order_col))).alias("_end"))
+    before = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(BLOCK, F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    inside = Window.partitionBy(BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = blocked.withColumn(col, F.last(col, ignorenulls=True).over(inside)).join(carried, BLOCK)
+    return filled.withColumn(col, F.coalesce(col, "_carried")).drop("_carried", BLOCK)
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """Add running totals (inclusive of the current row) in ``order_cols`` order.
 
-    ``block_col`` must be non-decreasing along that order (for example the
-    month of the row's date); ``sums`` maps output names to the summed values.
+    ``sums`` maps output names to the summed values.
     """
-    keys = list(keys)
-    blocked = df.withColumn(BLOCK, block_col)
-    for name, value in sums.items():
-        blocked = blocked.withColumn(f"_v_{name}", value)
-    blocked = cut_lineage(blocked)
-    inner = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = blocked
-    for name in sums:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(inner))
-    # Block totals from the windowed rows: same keys as the window, so no new exchange.
-    totals = local.groupBy(*keys, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    outer = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys, BLOCK, *[F.coalesce(F.sum(f"_t_{n}").over(outer), F.lit(0.0)).alias(f"_c_{n}") for n in sums]
-    )
-    out = local.join(carry, on=[*keys, BLOCK], how="left")
-    for name in sums:
-        out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_c_{name}"))
-    helper = [f"_{p}_{n}" for n in sums for p in ("v", "l", "c")]
-    return out.drop(*helper, BLOCK)
+    upto = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({name: F.sum(value).over(upto) for name, value in sums.items()})
 
 
 def halo_blocks(df: DataFrame, order_col: str, block_size: int, reach_back: int, reach_ahead: int) -> DataFrame:

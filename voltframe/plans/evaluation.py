@@ -217,7 +217,7 @@ def quantile_cumulative_profit_from(pairs: DataFrame) -> DataFrame:
     daily = _quantile_pairs(pairs).groupBy(*GROUP, "delivery_date").agg(
         F.sum(payoff(F.col("f"), F.col("y"))).alias("profit")
     )
-    out = running_sums(daily, GROUP, ["delivery_date"], F.year("delivery_date"), {"cum_profit": F.col("profit")})
+    out = running_sums(daily, GROUP, ["delivery_date"], {"cum_profit": F.col("profit")})
     return out.select(*GROUP, "delivery_date", "profit", "cum_profit")
 
 
@@ -256,19 +256,15 @@ def confidence_band_from(pairs: DataFrame) -> DataFrame:
 def cumulative_pnl_from(pairs: DataFrame) -> DataFrame:
     pp = one_per_hour(point_pairs(pairs)).withColumn("pnl", payoff(F.col("f"), F.col("y")))
     out = running_sums(
-        pp, GROUP, ["delivery_date", "step"], F.date_trunc("month", F.col("delivery_date")).cast("date"),
+        pp, GROUP, ["delivery_date", "step"],
         {"cum_pnl": F.col("pnl"), "cum_perfect": F.abs(F.col("y"))},
     )
     return out.select(*GROUP, "delivery_date", "step", "pnl", "cum_pnl", "cum_perfect")
 
 
 def _positions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Position from 0 along (delivery_date, step) per group, counted in monthly blocks with a carry."""
-    out = running_sums(
-        df, keys, ["delivery_date", "step"], F.date_trunc("month", F.col("delivery_date")).cast("date"),
-        {"_pos": F.lit(1.0)},
-    )
-    return out.withColumn("pos", (F.col("_pos") - 1).cast("bigint")).drop("_pos")
+    """Position from 0 along (delivery_date, step) per group, without gaps."""
+    return running_sums(df, keys, ["delivery_date", "step"], {"pos": F.lit(1)}).withColumn("pos", F.col("pos") - 1)
 
 
 def _best_window(df: DataFrame, keys: list[str], sums: dict[str, Column], score, period: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.functions.scalar import cyclic, weekday, year_scaled
-from voltframe.operators.series import fill_forward_backward
-from voltframe.plans.prices import BLOCK_HOURS, audit_spread_from, market_prices, value_at_offset
+from voltframe.operators.series import fill_gaps, fill_timeline
+from voltframe.plans.prices import audit_spread_from, market_prices, value_at_offset
 from voltframe.session import cut_lineage, read_table, work_path
 from voltframe.sources import daily_feeds, weather
 from voltframe.sources.sinks import write_parquet
@@ -34,13 +34,13 @@ def drivers_from(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def filled_system(system_rows: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
+def filled_system(system_rows: DataFrame) -> DataFrame:
     """Latest publication per hour, each measure filled forward then backward in time per area."""
     # A day has up to 25 market hours, so each day takes 25 places in the order.
     latest = latest_system(system_rows).withColumn(
         "t", F.unix_date("delivery_date").cast("bigint") * 25 + F.col("hour").cast("bigint") - 1
     )
-    filled = fill_forward_backward(latest, ["area"], "t", SYSTEM_MEASURES, block_hours)
+    filled = fill_gaps(latest, ["area"], "t", SYSTEM_MEASURES)
     return filled.select(*SYSTEM_KEYS, *SYSTEM_MEASURES)
 
 
@@ -61,12 +61,12 @@ def calendar_features(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(grid: DataFrame, system_rows: DataFrame, drivers: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
+def feature_table(grid: DataFrame, system_rows: DataFrame, drivers: DataFrame) -> DataFrame:
     """Hourly features per area: filled prices, latest system data filled over the
     grid, daily drivers carried onto hours, and calendar encodings."""
     sysl = latest_system(system_rows).select(*SYSTEM_KEYS, *SYSTEM_MEASURES)
     joined = grid.join(sysl, SYSTEM_KEYS, "left")
-    filled = fill_forward_backward(joined, ["area"], "t", SYSTEM_MEASURES, block_hours)
+    filled = fill_gaps(joined, ["area"], "t", SYSTEM_MEASURES)
     with_drivers = daily_feeds.asof_by_date(filled, "delivery_date", drivers, DRIVER_COLUMNS)
     return calendar_features(with_drivers)
 
@@ -78,22 +78,23 @@ def features_from(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col: str,
+def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col: str, times: DataFrame | None = None,
                  block_micros: int = 32 * 24 * 3600 * 1_000_000) -> DataFrame:
     """Attach the row of ``timed`` with the latest ``time_col`` not after ``target_ts``.
 
-    ``timed`` holds at most one row per time. A lookup over the distinct times
-    of both sides marks the times with an observation and fills that mark
-    forward in time blocks, so no task holds the whole timeline; targets then
-    join the lookup and the observation rows on equal keys.
+    ``timed`` holds at most one row per time. Its values are found once for each distinct
+    time of the targets, and that small table is joined to them on the time. ``times``
+    may name those times in one column, where they are cheaper to get than from ``targets``.
     """
-    times = targets.select(F.col(target_ts).alias("_ts")).distinct().withColumn("_obs", F.lit(None).cast("timestamp_ntz"))
-    obs = timed.select(F.col(time_col).alias("_ts"), F.col(time_col).alias("_obs"))
-    marks = times.unionByName(obs).groupBy("_ts").agg(F.max("_obs").alias("_obs"))
-    marks = marks.withColumn("_us", F.unix_micros(F.col("_ts").cast("timestamp")))
-    lookup = fill_forward_backward(marks, [], "_us", ["_obs"], block_micros, backward=False).drop("_us")
-    with_time = targets.join(lookup, F.col(target_ts) == F.col("_ts"), "left").drop("_ts")
-    return with_time.join(timed, F.col("_obs") == F.col(time_col), "left").drop("_obs", time_col)
+    values = [c for c in timed.columns if c != time_col]
+    rows = timed.select(F.col(time_col).cast("timestamp").alias("_ts"), F.struct(*values).alias("_row"))
+    asked = (targets.select(target_ts) if times is None else times).toDF("_ts").select(F.col("_ts").cast("timestamp"))
+    marks = asked.distinct().unionByName(rows, allowMissingColumns=True).groupBy("_ts").agg(
+        F.first("_row", ignorenulls=True).alias("_row")
+    )
+    filled = fill_timeline(marks.withColumn("_us", F.unix_micros("_ts")), "_us", "_row", block_micros)
+    lookup = filled.select("_ts", "_row.*")
+    return targets.join(lookup, F.col(target_ts).cast("timestamp") == F.col("_ts"), "left").drop("_ts")
 
 
 def readiness_from(features: DataFrame) -> DataFrame:
@@ -191,10 +192,10 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     sites = [r.name for r in read_table(spark, root, "weather_sites").select("name").orderBy("name").collect()]
     site_tbl = weather.site_means(read_table(spark, root, "weather_readings"))
     wide = weather.wide_weather(site_tbl, sites, name_of=lambda s, m: f"w_{weather.site_slug(s)}_{m}")
-    # Both are read twice by the as-of attach (its lookup and its joins).
-    with_weather = asof_by_time(cut_lineage(feats), "ts", cut_lineage(wide), "valid_time")
+    with_weather = asof_by_time(feats, "ts", wide, "valid_time", times=grid.select("ts"))
     out = work_path(spark, "feature_table")
-    table = write_parquet(with_weather, out, ["area"])
+    # One task writes all of an area, so that it has few files.
+    table = write_parquet(with_weather.repartition("area"), out, ["area"])
     return table.select(*FEATURE_COLUMNS)
 
 

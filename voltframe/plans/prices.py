@@ -19,7 +19,7 @@ from voltframe.functions.scalar import (
     shifted_log,
     signed_log,
 )
-from voltframe.operators.series import fill_forward_backward, halo_blocks, running_sums, BLOCK
+from voltframe.operators.series import fill_gaps, halo_blocks, running_sums, BLOCK
 from voltframe.session import cut_lineage, read_table, work_path
 from voltframe.sources import price_files
 from voltframe.sources.sinks import write_csv_by, write_parquet
@@ -38,13 +38,13 @@ def parsed_prices(lines: DataFrame) -> DataFrame:
     return price_files.hourly_prices(price_files.parse_lines(lines))
 
 
-def market_grid(prices: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
+def market_grid(prices: DataFrame) -> DataFrame:
     """Prices on a 24-hour grid per area and day with gaps filled and the spread derived.
 
     Each day an area has any row gets hours 1-24 (hour 25 is dropped; absent
     hours are added with ``is_padded``). The day's at most 25 rows are gathered
     into a map, so the grid needs no join. Prices are then filled forward and
-    backward in time per area, in blocks of ``block_hours``.
+    backward in time per area.
     """
     entry = F.struct(*[F.col(c) for c in FILLED_PRICES])
     # Every day with any row, hour 25 included, gets a map of its hours 1-24;
@@ -70,7 +70,7 @@ def market_grid(prices: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
         F.col("_row").isNull().alias("is_padded"),
         hour_index(F.col("delivery_date"), F.col("hour")).alias("t"),
     )
-    filled = fill_forward_backward(grid, ["area"], "t", FILLED_PRICES, block_hours)
+    filled = fill_gaps(grid, ["area"], "t", FILLED_PRICES)
     return filled.select(
         "area",
         "delivery_date",
@@ -114,7 +114,6 @@ def spread_sign_backtest_from(grid: DataFrame) -> DataFrame:
         daily,
         ["area"],
         ["delivery_date"],
-        F.year("delivery_date"),
         {"cum_pnl": F.col("pnl"), "cum_perfect": F.col("_perfect")},
     )
     return out.select("area", "delivery_date", "n_hours", "pnl", "accuracy", "cum_pnl", "cum_perfect")
@@ -140,14 +139,11 @@ def spread_summary_from(prices: DataFrame) -> DataFrame:
     )
 
 
-def positive_spread_share_from(prices: DataFrame, grid: DataFrame) -> DataFrame:
-    """Percent of grid hours in which the unfilled DA price exceeded the unfilled ID mean."""
-    raw = prices.select("area", "delivery_date", "hour", F.col("da_es").alias("raw_da"), F.col("id_avg_es").alias("raw_id"))
-    joined = grid.select("area", "delivery_date", "hour").join(raw, ["area", "delivery_date", "hour"], "left")
-    return joined.groupBy("area").agg(
-        F.count("*").alias("n_hours"),
-        (F.lit(100.0) * F.count_if(F.col("raw_da") > F.col("raw_id")) / F.count("*")).alias("pct_positive"),
-    )
+def positive_spread_share_from(prices: DataFrame) -> DataFrame:
+    """Percent of hours in which the unfilled DA price exceeded the unfilled ID mean; every day counts 24 hours."""
+    n_hours = 24 * F.count_distinct("delivery_date")
+    positive = F.count_if(F.col("hour").between(1, 24) & (F.col("da_es") > F.col("id_avg_es")))
+    return prices.groupBy("area").agg(n_hours.alias("n_hours"), (F.lit(100.0) * positive / n_hours).alias("pct_positive"))
 
 
 def _price_values(prices: DataFrame) -> DataFrame:
@@ -404,7 +400,7 @@ def spread_summary(spark: SparkSession, root: str) -> DataFrame:
 def positive_spread_share(spark: SparkSession, root: str) -> DataFrame:
     """Percent of grid hours with DA above the ID mean; missing hours count against."""
     prices = parsed_prices(_lines(spark, root))
-    return positive_spread_share_from(prices, market_grid(prices))
+    return positive_spread_share_from(prices)
 
 
 def monthly_box_stats(spark: SparkSession, root: str) -> DataFrame:

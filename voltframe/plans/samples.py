@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltframe.operators.series import BLOCK, halo_blocks, running_sums
+from voltframe.operators.series import BLOCK, halo_blocks
 from voltframe.plans.features import features_from
 from voltframe.session import cut_lineage, work_path
 from voltframe.sources.sinks import write_parquet
@@ -170,16 +170,17 @@ def daily_lag_matrix_from(features: DataFrame, lags: dict[str, list[int]] = DAIL
                                     F.col("da_es").alias("target"))
 
 
-def positions(df: DataFrame, keys: list[str], order_col: str, block: Column) -> DataFrame:
-    """0-based position along ``order_col`` per group, counted per block with a carry, plus group size ``_n``."""
-    with_pos = running_sums(df, keys, [order_col], block, {"_pos": F.lit(1)})
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    return with_pos.withColumn("_pos", (F.col("_pos") - 1).cast("bigint")).join(sizes, keys)
+def positions(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """0-based position ``_pos`` along ``order_col`` per group, and the group's size ``_n``."""
+    group = Window.partitionBy(*keys)
+    return df.withColumns(
+        {"_pos": F.row_number().over(group.orderBy(order_col)).cast("bigint") - 1, "_n": F.count("*").over(group)}
+    )
 
 
 def chronological_split_from(samples: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> DataFrame:
     """First floor(n * train) samples of each area train, next floor(n * validation) validate, the rest test."""
-    p = positions(samples.select("area", "origin"), ["area"], "origin", F.floor(F.col("origin") / F.lit(SAMPLE_BLOCK)))
+    p = positions(samples.select("area", "origin"), ["area"], "origin")
     n_train = F.floor(F.col("_n") * F.lit(shares[0]))
     n_val = F.floor(F.col("_n") * F.lit(shares[1]))
     split = (
@@ -204,7 +205,7 @@ def random_day_split_from(days: DataFrame, seed: int = RANDOM_SPLIT_SEED, train_
 
 def minmax_fit(features: DataFrame, cols: list[str] = SCALED_COLUMNS, train_share: float = SPLIT_SHARES[0]) -> tuple[DataFrame, DataFrame]:
     """Rows with ``_train`` flags, and per-area ``lo``/``hi`` fitted on the first floor(train_share * n) rows."""
-    p = positions(features, ["area"], "t", F.floor(F.col("t") / F.lit(SAMPLE_BLOCK)))
+    p = positions(features, ["area"], "t")
     flagged = p.withColumn("_train", F.col("_pos") < F.floor(F.col("_n") * F.lit(train_share)))
     aggs = []
     for c in cols:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from voltframe.operators import linear
@@ -14,6 +16,7 @@ from voltframe.plans.features import features_from, filled_system
 from voltframe.plans.transforms import pca_fit
 from voltframe.sources import price_files
 from voltframe.sources.system import SYSTEM_MEASURES
+from voltframe.streaming import prices as price_stream
 from voltframe.streaming.prices import read_prices, read_rejects, upsert_batch
 
 LINES = "file_name string, line_no int, line string, fetched_at timestamp_ntz"
@@ -71,6 +74,27 @@ def test_corrected_download_clears_rejects(spark, tmp_path):
     for hour, text in enumerate(["2029;01;xx;1;5.0;5.0;", "2029;01;02;1;5.0;5.0;"]):
         lines = ["MARGINALPDBC;", text, "*"]
         rows = [(name, i, line, dt.datetime(2029, 1, 2, hour)) for i, line in enumerate(lines, 1)]
-        upsert_batch(spark.createDataFrame(rows, LINES), root)
+        upsert_batch(spark.createDataFrame(rows, LINES), root, f"b{hour}")
         spark.catalog.clearCache()
         assert (read_rejects(spark, root).count(), read_prices(spark, root).count()) == ((1, 0), (0, 1))[hour]
+
+
+def test_stop_while_a_day_is_rewritten_loses_nothing(spark, tmp_path, monkeypatch):
+    """Invented lines: two areas share a day, and the second one's batch stops when the day's old rows are gone."""
+    root = os.path.join(tmp_path, "tables")
+
+    def batch(area):
+        lines = ["MARGINALPDBC;", "2029;01;02;1;5.0;5.0;", "*"]
+        rows = [(f"marginalpdbc_{area}_20290102.1", i, line, dt.datetime(2029, 1, 2)) for i, line in enumerate(lines, 1)]
+        return spark.createDataFrame(rows, LINES)
+
+    def stop(df, path, *_):
+        shutil.rmtree(path)
+        raise InterruptedError
+
+    upsert_batch(batch("A"), root, "b0")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(price_stream, "overwrite_partitions", stop)
+        upsert_batch(batch("B"), root, "b1")
+    upsert_batch(batch("B"), root, "b1")
+    assert sorted(r.area for r in read_prices(spark, root).collect()) == ["A", "B"]

@@ -97,6 +97,41 @@ def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col:
     return targets.join(lookup, F.col(target_ts).cast("timestamp") == F.col("_ts"), "left").drop("_ts")
 
 
+def with_site_weather(hours: DataFrame, site_table: DataFrame, sites: list[str]) -> DataFrame:
+    """Add ``valid_time`` and ``weather`` to hours with ``ts``.
+
+    ``valid_time`` is the latest observation time of any site that is not after ``ts``.
+    ``weather`` holds the measures of each of ``sites`` at exactly that time, NULL where
+    a site has no reading then.
+    """
+    entry = F.struct("location_name", F.array(*weather.SITE_MEASURES))
+    by_time = site_table.groupBy("valid_time").agg(F.map_from_entries(F.collect_list(entry)).alias("by_site"))
+    timed = by_time.withColumn("observed_at", F.col("valid_time"))
+    none = F.array(*[F.lit(None).cast("double")] * len(weather.SITE_MEASURES))
+    values = F.concat(*[F.coalesce(F.try_element_at("by_site", F.lit(s)), none) for s in sites])
+    joined = asof_by_time(hours, "ts", timed, "observed_at", times=hours.select("ts"))
+    return joined.withColumn("weather", values).drop("by_site")
+
+
+def correlations_from(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Pearson correlations of each feature with both prices and the spread, per area.
+
+    ``values`` of ``rows`` holds the features in the order of ``names``. A correlation is
+    NULL where fewer than two hours have both sides, or one side never changes.
+    """
+    labels = F.array(*[F.lit(n) for n in names])
+    targets = {"corr_da": "da_es", "corr_id": "id_avg_es", "corr_spread": "spread"}
+    long = rows.select("area", *targets.values(), F.posexplode("values").alias("at", "x"))
+
+    def corr(y: str):
+        a, b = F.when(F.col(y).isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col(y))
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
+    found = long.groupBy("area", "at").agg(F.count("x").alias("n"), *[corr(y).alias(name) for name, y in targets.items()])
+    return found.select("area", F.get(labels, F.col("at")).alias("feature"), "n", *targets)
+
+
 def readiness_from(features: DataFrame) -> DataFrame:
     """Per area: rows, rows with NULLs in the sample columns, gaps in t, and sample origins."""
     nulls = F.lit(False)
@@ -199,6 +234,34 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*FEATURE_COLUMNS)
 
 
+def site_columns(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """Configured sites by code point, and the names ``{site}_{measure}`` of their measures; the site table is small."""
+    sites = sorted({r.name for r in read_table(spark, root, "weather_sites").select("name").collect()} - {None})
+    return sites, [f"{s}_{m}" for s in sites for m in weather.SITE_MEASURES]
+
+
+def weather_feature_join(spark: SparkSession, root: str) -> DataFrame:
+    """The site weather known at every market hour; also written with one column for each site and measure."""
+    sites, names = site_columns(spark, root)
+    hours = market_prices(read_table(spark, root, "price_file_lines")).select(*SYSTEM_KEYS, "ts")
+    joined = with_site_weather(hours, weather.site_means(read_table(spark, root, "weather_readings")), sites)
+    wide = joined.select("*", *[F.get("weather", F.lit(i)).alias(n) for i, n in enumerate(names)])
+    table = write_parquet(wide, work_path(spark, "weather_features"))
+    stamps = [F.col(c).cast("timestamp_ntz").alias(c) for c in ("ts", "valid_time")]
+    return table.select(*SYSTEM_KEYS, *stamps, "weather")
+
+
+def driver_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How every hourly driver and site-weather measure goes with both prices and the spread, per area."""
+    sites, names = site_columns(spark, root)
+    grid = market_prices(read_table(spark, root, "price_file_lines"))
+    feats = feature_table(grid, read_table(spark, root, "system_hourly"), drivers_from(spark, root))
+    rows = with_site_weather(feats, weather.site_means(read_table(spark, root, "weather_readings")), sites)
+    drivers = [*SYSTEM_MEASURES, *DRIVER_COLUMNS]
+    values = F.concat(F.array(*[F.col(c).cast("double") for c in drivers]), F.col("weather")).alias("values")
+    return correlations_from(rows.select("area", "da_es", "id_avg_es", "spread", values), drivers + names)
+
+
 def series_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Whether each area has enough clean, gapless history for lookback 168 and horizon 24 samples."""
     return readiness_from(features_from(spark, root))

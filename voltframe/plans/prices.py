@@ -350,6 +350,11 @@ def price_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return price_files.rejected_lines(price_files.parse_lines(_lines(spark, root)))
 
 
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every price that changed between two downloads of the same file."""
+    return price_files.revisions(_lines(spark, root))
+
+
 def missing_price_files(spark: SparkSession, root: str) -> DataFrame:
     """Expected day-ahead and intraday files never downloaded, per area and day."""
     return missing_price_files_from(_lines(spark, root))

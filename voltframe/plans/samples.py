@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from voltframe.operators.series import BLOCK, halo_blocks
 from voltframe.plans.features import features_from
-from voltframe.session import cut_lineage, work_path
+from voltframe.plans.prices import market_grid, parsed_prices
+from voltframe.session import cut_lineage, read_table, work_path
 from voltframe.sources.sinks import write_parquet
 
 LOOKBACK = 48
@@ -141,6 +142,36 @@ def gate_closure_from(features: DataFrame, lag_days: int = 2, horizon: int = HOR
                                                       F.col("lookback").alias("inputs"), "target")
 
 
+def _field(name: str):
+    """A function from a row of an array to one of its fields."""
+    return lambda row: row[name]
+
+
+def constant_filled_from(hours: DataFrame, constant: float, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
+    """One sample per area and day cut at the gate hour, each missing price replaced by ``constant``.
+
+    Every hour is dealt to the few daily origins whose window holds it, so that only
+    windows of daily origins are gathered.
+    """
+    gate = GATE_HOUR - 1
+    first = F.ceil((F.col("t") - (horizon - 1) - gate) / 24)
+    last = F.floor((F.col("t") + lookback - gate) / 24)
+    dealt = hours.select("area", "t", "da_es", "id_avg_es", F.explode(F.sequence(first, last)).alias("day"))
+    rows = dealt.groupBy("area", "day").agg(F.sort_array(F.collect_list(F.struct("t", "da_es", "id_avg_es"))).alias("rows"))
+    rows = rows.where(F.size("rows") == lookback + horizon)
+    past, ahead = F.slice("rows", 1, lookback), F.slice("rows", lookback + 1, horizon)
+    arrays = {"da_history": (past, "da_es"), "id_history": (past, "id_avg_es"), "target": (ahead, "da_es")}
+    missing = [F.size(F.filter(F.transform(part, _field(c)), F.isnull)) for part, c in arrays.values()]
+    filled = lambda part, c: F.transform(F.transform(part, _field(c)), lambda x: F.coalesce(x, F.lit(constant)))
+    return rows.select(
+        "area",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("delivery_date"),
+        (F.col("day") * 24 + gate).alias("origin"),
+        *[filled(part, c).alias(name) for name, (part, c) in arrays.items()],
+        sum(missing, F.lit(0)).cast("bigint").alias("n_filled"),
+    )
+
+
 def daily_lag_matrix_from(features: DataFrame, lags: dict[str, list[int]] = DAILY_LAGS) -> DataFrame:
     """One row per area and day: lagged 24-hour profiles as features and the day's DA profile as target.
 
@@ -253,6 +284,14 @@ def gate_closure_samples(spark: SparkSession, root: str) -> DataFrame:
     return gate_closure_from(features_from(spark, root))
 
 
+def constant_filled_samples(spark: SparkSession, root: str, constant: float = 10.0) -> DataFrame:
+    """Daily noon samples of unfilled day-ahead and intraday prices, with a constant for each missing one."""
+    prices = parsed_prices(read_table(spark, root, "price_file_lines"))
+    keys = ["area", "delivery_date", "hour"]
+    hours = market_grid(prices).select(*keys, "t").join(prices.select(*keys, "da_es", "id_avg_es"), keys, "left")
+    return constant_filled_from(hours, constant)
+
+
 def daily_lag_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Lagged daily profiles of prices and demand, with the day's DA profile as target."""
     return daily_lag_matrix_from(features_from(spark, root))

@@ -68,6 +68,12 @@ def route_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def download_lines(lines: DataFrame) -> DataFrame:
+    """Lines of every download of each recognised file, each line once."""
+    routed = route_files(lines.where("fetched_at IS NOT NULL")).repartition("area", "file_date")
+    return routed.dropDuplicates(["area", "file_date", "file_name", "fetched_at", "line_no"])
+
+
 def latest_download_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest download of each recognised file, each line once.
 
@@ -122,6 +128,40 @@ def _field_at(fields: Column, pos: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
+def revisions(lines: DataFrame) -> DataFrame:
+    """Prices that differ between a download of a file and the one before it.
+
+    A download's at most 25 hours are gathered into a map, so that each download meets
+    the one before it in one window per file. Absent hours and prices count as NULL.
+    """
+    keyed = _key_checks(classify_lines(download_lines(lines)))
+    download = ["area", "file_date", "file_name", "fetched_at"]
+    good = parse_keyed(keyed).where("key_ok").groupBy(*download, "hour").agg(
+        F.max_by(F.struct(*PRICE_COLUMNS), "line_no").alias("prices")
+    )
+    hours = good.groupBy(*download).agg(F.map_from_entries(F.collect_list(F.struct("hour", "prices"))).alias("now"))
+    # Downloads without any good line take part, too.
+    every = keyed.select(*download).distinct().join(hours, download, "left")
+    order = Window.partitionBy("area", "file_date", "file_name").orderBy("fetched_at")
+    both = every.withColumns({"before": F.lag("now").over(order), "previous_fetched_at": F.lag("fetched_at").over(order)})
+    keys = lambda c: F.coalesce(F.map_keys(c), F.array().cast("array<int>"))
+    both = both.where("previous_fetched_at IS NOT NULL").withColumn("hour", F.explode(F.array_union(keys("before"), keys("now"))))
+    price = lambda c, name: F.element_at(c, F.col("hour"))[name]
+    series = [
+        F.struct(F.lit(c.upper()).alias("series"), price("before", c).alias("old_price"), price("now", c).alias("new_price"))
+        for c in PRICE_COLUMNS
+    ]
+    stamp = lambda c: F.col(c).cast("timestamp_ntz").alias(c)
+    return (
+        both.select("*", F.inline(F.array(*series)))
+        .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+        .select(
+            "file_name", stamp("fetched_at"), "area", F.col("file_date").alias("delivery_date"), F.col("hour").cast("int").alias("hour"),
+            "series", stamp("previous_fetched_at"), "old_price", "new_price", (F.col("new_price") - F.col("old_price")).alias("change"),
+        )
+    )
+
+
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Every line of the valid downloads, classified, split and with its keys checked."""
     return _key_checks(classify_lines(latest_download_lines(lines)))
@@ -138,7 +178,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def parse_keyed(classified: DataFrame) -> DataFrame:
     """``parse_lines`` from the output of ``keyed_lines``."""
-    per_file = Window.partitionBy("area", "file_date", "file_name")
+    per_file = Window.partitionBy("area", "file_date", "file_name", "fetched_at")
     header = F.first(
         F.when(F.col("kind") == "header", F.transform(F.col("fields"), lambda x: strip_ws(x))),
         ignorenulls=True,

@@ -2,8 +2,8 @@
 
 State under ``table_root``, partitioned by delivery day:
 
-* ``submissions``: the latest issued row per model, area, target, day, step
-  and quantile;
+* ``submissions``: the log of all arrived rows, of which the latest issued per
+  model, area, target, day, step and quantile counts;
 * ``partials``: per model, area, target and day, the sums the scorecard needs
   (pairs, squared and absolute errors, sign hits, shorting revenue).
 
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltframe.functions.scalar import is_hit, payoff
 from voltframe.plans.evaluation import SUBMISSION_KEY, actuals_long, point_pairs
-from voltframe.streaming.upsert import materialise, overwrite_partitions, stored_partitions
+from voltframe.streaming.upsert import batch_name, log_rows, logged_rows, overwrite_partitions
 
 SUBMISSION_SCHEMA = (
     "forecast_id BIGINT, model STRING, area STRING, zone STRING, target STRING, delivery_date DATE, step INT, "
@@ -29,23 +29,21 @@ SUBMISSION_SCHEMA = (
 GROUP = ["model", "area", "target"]
 
 
-def upsert_batch(batch: DataFrame, table_root: str, actuals: DataFrame) -> None:
-    """Merge one micro-batch of submissions and rebuild the touched days' partial scores.
+def upsert_batch(batch: DataFrame, table_root: str, actuals: DataFrame, name: str) -> None:
+    """Log one micro-batch of submissions and rebuild the touched days' partial scores.
 
     ``actuals`` is the hourly market price table (``area, delivery_date, hour`` and prices).
     """
     spark = batch.sparkSession
     touched = batch.select("delivery_date").distinct()
-    stored = stored_partitions(spark, f"{table_root}/submissions", SUBMISSION_SCHEMA, "delivery_date", touched)
-    both = stored.unionByName(batch.select(*stored.columns))
+    log_rows(batch, f"{table_root}/submissions", "delivery_date", name)
+    both = logged_rows(spark, f"{table_root}/submissions", SUBMISSION_SCHEMA, "delivery_date", touched)
     latest = both.groupBy(*SUBMISSION_KEY).agg(
         F.max_by(F.struct(*[c for c in both.columns if c not in SUBMISSION_KEY]),
                  F.struct("issued_at", "forecast_id")).alias("_r")
     ).select(*SUBMISSION_KEY, "_r.*")
-    latest = materialise(latest.select(*stored.columns))
-    overwrite_partitions(latest, f"{table_root}/submissions", "delivery_date")
 
-    days = actuals.join(F.broadcast(touched), "delivery_date", "left_semi")
+    days = actuals.join(touched, "delivery_date", "left_semi")
     pairs = latest.withColumn("hour", F.col("step") + 1).join(
         actuals_long(days), ["area", "delivery_date", "hour", "target"], "left"
     )
@@ -57,7 +55,7 @@ def upsert_batch(batch: DataFrame, table_root: str, actuals: DataFrame) -> None:
         F.count_if(is_hit(F.col("f"), F.col("y"))).alias("hits"),
         F.sum(payoff(F.col("f"), F.col("y"))).alias("revenue"),
     )
-    overwrite_partitions(partials, f"{table_root}/partials", "delivery_date")
+    overwrite_partitions(partials, f"{table_root}/partials", "delivery_date", touched)
 
 
 def run_scoring_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str, actuals: DataFrame,
@@ -65,7 +63,7 @@ def run_scoring_stream(spark: SparkSession, landing: str, table_root: str, check
     """Consume every file now in ``landing`` (resuming from ``checkpoint``) and stop."""
     source = spark.readStream.schema(SUBMISSION_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        source.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_root, actuals))
+        source.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, table_root, actuals, batch_name(checkpoint, epoch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

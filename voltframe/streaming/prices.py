@@ -3,7 +3,7 @@
 State is kept in three tables under ``table_root``, all partitioned by the
 file's delivery date:
 
-* ``lines``: the lines of the latest download of each file, one copy each;
+* ``lines``: the log of all arrived lines;
 * ``prices``: typed hourly prices per area, day and hour (``ingest_price_files``);
 * ``rejects``: quarantined data lines of the valid downloads.
 
@@ -20,30 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltframe.sources import price_files
-from voltframe.streaming.upsert import materialise, overwrite_partitions, stored_partitions
+from voltframe.streaming.upsert import batch_name, log_rows, logged_rows, overwrite_partitions
 
 LINE_SCHEMA = "file_name STRING, line_no INT, line STRING, fetched_at TIMESTAMP_NTZ"
 STORED_LINE_SCHEMA = LINE_SCHEMA + ", file_date DATE"
 PRICE_COLUMNS = ["area", "delivery_date", "hour", *price_files.PRICE_COLUMNS]
 
 
-def upsert_batch(batch: DataFrame, table_root: str) -> None:
-    """Merge one micro-batch of lines into the line, price and reject tables."""
+def upsert_batch(batch: DataFrame, table_root: str, name: str) -> None:
+    """Log one micro-batch of lines and rebuild the prices and rejects of the days it touches."""
     spark = batch.sparkSession
     routed = price_files.route_files(batch.select("file_name", "line_no", "line", "fetched_at"))
     touched = routed.select("file_date").distinct()
-    stored = stored_partitions(spark, f"{table_root}/lines", STORED_LINE_SCHEMA, "file_date", touched)
-    incoming = routed.select("file_name", "line_no", "line", "fetched_at", "file_date")
-    merged = price_files.latest_download_lines(stored.unionByName(incoming).drop("file_date"))
-    merged = materialise(merged.select("file_name", "line_no", "line", "fetched_at", "file_date"))
-    overwrite_partitions(merged, f"{table_root}/lines", "file_date")
-
-    lines = merged.drop("file_date")
-    parsed = price_files.parse_lines(lines)
+    log_rows(routed.select("file_name", "line_no", "line", "fetched_at", "file_date"), f"{table_root}/lines", "file_date", name)
+
+    lines = logged_rows(spark, f"{table_root}/lines", STORED_LINE_SCHEMA, "file_date", touched)
+    parsed = price_files.parse_lines(lines.drop("file_date"))
     prices = price_files.hourly_prices(parsed).withColumn("file_date", F.col("delivery_date"))
-    overwrite_partitions(prices, f"{table_root}/prices", "file_date", merged)
+    overwrite_partitions(prices, f"{table_root}/prices", "file_date", touched)
     rejects = price_files.route_files(price_files.rejected_lines(parsed)).select("file_name", "fetched_at", "line_no", "line", "file_date")
-    overwrite_partitions(rejects, f"{table_root}/rejects", "file_date", merged)
+    overwrite_partitions(rejects, f"{table_root}/rejects", "file_date", touched)
 
 
 def run_price_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
@@ -51,7 +47,7 @@ def run_price_stream(spark: SparkSession, landing: str, table_root: str, checkpo
     """Consume every file now in ``landing`` (resuming from ``checkpoint``) and stop."""
     source = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        source.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_root))
+        source.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, table_root, batch_name(checkpoint, epoch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,20 +1,23 @@
-"""Partition-level upserts for streaming sinks without a transactional table format.
-
-Each micro-batch names the partitions it touches; the job reads those
-partitions of the stored table, merges the new rows in, materialises the
-merge in the reliable checkpoint folder (so the partitions can be rewritten
-while they are the merge's input), and overwrites exactly those partitions.
-Replaying a batch after a failure produces the same partitions, so the sink is
-idempotent and a restart from the stream checkpoint neither loses nor doubles
-rows.
+"""Tables that micro-batches extend, without a transactional table format.
+
+Arriving rows go to a log: each micro-batch writes a folder of its own and leaves the
+folders of all other batches alone. Result tables hold only what follows from the log,
+and a batch rebuilds the partitions that it touches. A stop at any moment therefore
+loses nothing: the stream runs the same batch again, which writes the same folder and
+rebuilds the same partitions.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.session import cut_lineage
+
+def batch_name(checkpoint: str, epoch: int) -> str:
+    """The name of a micro-batch in the log; a restarted stream gives a repeated batch the same one."""
+    return f"b{zlib.crc32(checkpoint.encode()):08x}_{epoch}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -24,30 +27,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def stored_partitions(spark: SparkSession, path: str, schema: str, part_col: str, touched: DataFrame) -> DataFrame:
-    """Rows of the stored table in the touched partitions (empty when the table does not exist yet)."""
+def log_rows(rows: DataFrame, path: str, part_col: str, name: str) -> None:
+    """Write the rows of the micro-batch ``name`` to the log at ``path``."""
+    _write_partitions(rows.withColumn("batch", F.lit(name)), path, "batch", part_col)
+
+
+def logged_rows(spark: SparkSession, path: str, schema: str, part_col: str, touched: DataFrame) -> DataFrame:
+    """Rows of all batches in the touched partitions (none if nothing has been logged yet)."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.join(F.broadcast(touched), part_col, "left_semi")
+    return spark.read.schema(schema).parquet(path).drop("batch").join(touched, part_col, "left_semi")
 
 
-def overwrite_partitions(df: DataFrame, path: str, part_col: str, touched: DataFrame | None = None) -> None:
-    """Replace the partitions present in ``df`` and leave all others alone.
+def overwrite_partitions(df: DataFrame, path: str, part_col: str, touched: DataFrame) -> None:
+    """Replace the partitions in ``touched`` by the rows of ``df`` and leave all others alone.
 
-    Partitions in ``touched`` are replaced even if ``df`` has no row for them: each gets
-    a row that is NULL in all other columns, which readers leave out.
+    Each touched partition also gets a row that is NULL in all other columns, which
+    readers leave out, so that one without any row is replaced too.
     """
-    if touched is not None:
-        df = df.unionByName(touched.select(part_col).distinct(), allowMissingColumns=True)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(path)
-    )
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage in the reliable checkpoint folder before rewriting the partitions it was read from."""
-    return cut_lineage(df)
+    _write_partitions(df.unionByName(touched.select(part_col).distinct(), allowMissingColumns=True), path, part_col)
+
+
+def _write_partitions(df: DataFrame, path: str, *part_cols: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part_cols).parquet(path)

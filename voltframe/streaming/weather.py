@@ -2,7 +2,7 @@
 
 State under ``table_root``, partitioned by observation month:
 
-* ``rows``: distinct readings, one per ``(source_file, seq)``;
+* ``rows``: the log of all arrived readings;
 * ``sites``: the site weather table (``ingest_weather_grid``).
 
 Each micro-batch rebuilds the months it touches from their distinct readings,
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltframe.sources import weather
-from voltframe.streaming.upsert import materialise, overwrite_partitions, stored_partitions
+from voltframe.streaming.upsert import batch_name, log_rows, logged_rows, overwrite_partitions
 
 READING_SCHEMA = (
     "location_name STRING, source_file STRING, seq BIGINT, valid_time TIMESTAMP_NTZ, latitude DOUBLE, "
@@ -30,15 +30,16 @@ def _month(c: str = "valid_time"):
     return F.date_format(c, "yyyy-MM")
 
 
-def upsert_batch(batch: DataFrame, table_root: str) -> None:
+def upsert_batch(batch: DataFrame, table_root: str, name: str) -> None:
+    """Log one micro-batch of readings and rebuild the site weather of the months it touches."""
     spark = batch.sparkSession
     incoming = batch.withColumn("month", _month())
     touched = incoming.select("month").distinct()
-    stored = stored_partitions(spark, f"{table_root}/rows", READING_SCHEMA + ", month STRING", "month", touched)
-    merged = materialise(stored.unionByName(incoming).dropDuplicates(["source_file", "seq"]))
-    overwrite_partitions(merged, f"{table_root}/rows", "month")
-    sites = weather.site_means(merged.drop("month")).withColumn("month", _month())
-    overwrite_partitions(sites, f"{table_root}/sites", "month")
+    log_rows(incoming, f"{table_root}/rows", "month", name)
+    readings = logged_rows(spark, f"{table_root}/rows", READING_SCHEMA + ", month STRING", "month", touched)
+    readings = readings.dropDuplicates(["source_file", "seq"]).drop("month")
+    sites = weather.site_means(readings).withColumn("month", _month())
+    overwrite_partitions(sites, f"{table_root}/sites", "month", touched)
 
 
 def run_weather_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
@@ -46,7 +47,7 @@ def run_weather_stream(spark: SparkSession, landing: str, table_root: str, check
     """Consume every file now in ``landing`` (resuming from ``checkpoint``) and stop."""
     source = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        source.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_root))
+        source.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, table_root, batch_name(checkpoint, epoch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -56,4 +57,4 @@ def run_weather_stream(spark: SparkSession, landing: str, table_root: str, check
 
 
 def read_sites(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(f"{table_root}/sites").select(*SITE_COLUMNS)
+    return spark.read.parquet(f"{table_root}/sites").where("valid_time IS NOT NULL").select(*SITE_COLUMNS)

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from voltframe.llm.graph import components
 from voltframe.llm.minhash_dedup import drop_near_duplicates, find_near_duplicates
 
@@ -21,7 +22,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     parent = {i: i for i in sets}
 
@@ -33,7 +34,7 @@ def brute_force(rows):
     ids = sorted(sets)
     for n, a in enumerate(ids):
         for b in ids[n + 1 :]:
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
     return {i: (len(sets[i]), root(i)) for i in ids}
@@ -61,6 +62,22 @@ def test_components_match_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.collect())
 
 
+def test_similarity_can_be_chosen(spark):
+    """Copies between 0.80 and 0.85 are linked at 0.8 only."""
+    rows = made_up_rows() + [(2000 + i, " ".join(f"{i // 2}v{k + i % 2 * 11}" for k in range(104))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (80, 85):
+        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in find_near_duplicates(docs, percent / 100).collect()}
+        assert found == brute_force(rows, percent)
+        assert (found[2001][1] == 2000) == (percent == 80)
+
+
+def test_pipeline_drops_copies_from_080(spark):
+    texts = [" ".join(f"v{k + shift}" for k in range(104)) for shift in (0, 11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_documents_match_all_pairs(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in find_near_duplicates(docs).collect()}

@@ -16,7 +16,9 @@ pair per member, not a pair per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -28,20 +30,19 @@ from voltframe.llm.graph import components
 from voltframe.session import read_table
 
 SHINGLE = 5
-#: Posted coordinates. Documents with a similarity of 0.85 miss each other on all of them once in 90,000 times.
-PREFIX = 6
+#: Least similarity of a link, unless another is asked for.
+SIMILARITY = 0.85
+#: Chance that two documents at the least similarity share no posted coordinate.
+POST_MISS = 1 / 50_000
 #: Coordinates of which one bit is kept, in words of 64.
 WORDS = 8
-#: Colliding bits that keep a pair, of 512. At a similarity of 0.85 they collide with probability 0.925, and
-#: fewer than this do once in 3,000 times.
-MATCHES = 453
-#: Least similarity of a link, in hundredths.
-PERCENT = 85
+#: Chance that too few kept bits of two documents at the least similarity collide.
+BIT_MISS = 1 / 2_500
 
 _draw = np.random.default_rng(5)
 _POSITION = _draw.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-_POST = (_draw.integers(1, 2**63, PREFIX, dtype=np.uint64) | np.uint64(1))[:, None]
 _BIT = (_draw.integers(1, 2**32, 64 * WORDS, dtype=np.uint32) | np.uint32(1))[:, None]
+_POST_SEED = 6
 BITS = [f"bits_{i}" for i in range(WORDS)]
 
 
@@ -65,13 +66,35 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def posted_coordinates(similarity: float) -> int:
+    """How many coordinates are posted, so that similar documents meet on one of them."""
+    return max(1, math.ceil(math.log(POST_MISS) / math.log(max(1 - similarity, POST_MISS))))
+
+
+def least_matches(similarity: float) -> int:
+    """Colliding bits that keep a pair; a bit collides if the coordinate does, and else half of the time."""
+    bits, chance = 64 * WORDS, (1 + similarity) / 2
+    below = 0.0
+    for n in range(bits + 1):
+        below += math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n)
+        if below > BIT_MISS:
+            return n
+    return bits
+
+
+def post_factors(count: int) -> np.ndarray:
+    """Odd factors that mix the shingles for each posted coordinate."""
+    draw = np.random.default_rng(_POST_SEED)
+    return (draw.integers(1, 2**63, count, dtype=np.uint64) | np.uint64(1))[:, None]
+
+
+def signature(shingles: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest hashes on the posted coordinates, and one bit of the smallest hash on each other one."""
-    posts = np.full(PREFIX, np.iinfo(np.uint64).max, np.uint64)
+    posts = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     least = np.full(len(_BIT), np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(shingles), 1024):
         part = shingles[i : i + 1024]
-        mixed = part * _POST
+        mixed = part * factors
         posts = np.minimum(posts, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
         least = np.minimum(least, ((part >> np.uint64(32)).astype(np.uint32) * _BIT).min(axis=1))
     # A second mix makes the kept bit independent of how small the minimum is.
@@ -79,13 +102,14 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return posts.view(np.int64), np.packbits(bit.astype(np.uint8)).view(np.int64)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, coordinates: int) -> DataFrame:
     """``doc_id, n_shingles, set_hash, set_sum, posts`` and the kept bits per row; equal sets have equal hashes."""
+    factors = post_factors(coordinates)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in pieces(batches):
             sets = [shingle_set(t) for t in batch["text"]]
-            signatures = [signature(s) for s in sets]
+            signatures = [signature(s, factors) for s in sets]
             bits = np.array([b for _, b in signatures]).reshape(-1, WORDS)
             yield pd.DataFrame(
                 {
@@ -102,11 +126,12 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, ", ".join([schema, *[f"{b} long" for b in BITS]]))
 
 
-def alike() -> F.Column:
+def alike(similarity: float) -> F.Column:
     """Whether a pair with the columns of both members, the second's ending in ``_b``, may be similar enough."""
     bits = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
-    sizes = 100 * F.least("n_shingles", "n_shingles_b") >= PERCENT * F.greatest("n_shingles", "n_shingles_b")
-    return sizes & (bits <= 64 * WORDS - MATCHES)
+    least = Fraction(str(similarity))
+    small, large = F.least("n_shingles", "n_shingles_b"), F.greatest("n_shingles", "n_shingles_b")
+    return (least.denominator * small >= least.numerator * large) & (bits <= 64 * WORDS - least_matches(similarity))
 
 
 def other(df: DataFrame, *names: str) -> DataFrame:
@@ -114,7 +139,7 @@ def other(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{c}_b") for c in names])
 
 
-def confirmed(met: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(met: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     met = stored(met, "met")
 
@@ -129,19 +154,22 @@ def confirmed(met: DataFrame, docs: DataFrame) -> DataFrame:
     full_side = lambda name: full.select(F.col("class_id").alias(name), F.col("shingles").alias(f"s{name}"))
     common = F.size(F.array_intersect("sa", "sb"))
     every = F.size("sa") + F.size("sb") - common
-    return met.join(full_side("a"), "a").join(full_side("b"), "b").where(100 * common >= PERCENT * every).select("a", "b")
+    least = Fraction(str(similarity))
+    enough = least.denominator * common >= least.numerator * every
+    return met.join(full_side("a"), "a").join(full_side("b"), "b").where(enough).select("a", "b")
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
-    Documents are linked if their shingle sets have a Jaccard similarity of 0.85 or
-    more; ``component_id`` is the smallest id reachable by links, and the document that
+    Documents are linked if their shingle sets have a Jaccard similarity of ``similarity``
+    or more; ``component_id`` is the smallest id reachable by links, and the document that
     has it is kept. Null, empty and blank texts are linked with nothing. Rows without
     an id have no component and are kept. Ids are expected to be unique; rows that
     repeat one are described one by one.
     """
-    sketches = stored(sketch(docs), "sketches")
+    coordinates = posted_coordinates(similarity)
+    sketches = stored(sketch(docs, coordinates), "sketches")
     keys = ["set_hash", "set_sum", "n_shingles"]
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
@@ -162,8 +190,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     met = met.where("class_id != middle").groupBy("class_id", "middle").agg(F.count("*").alias("shared"))
     best = met.groupBy("class_id").agg(F.max(F.struct("shared", (-F.col("middle")).alias("id"))).alias("best"))
     pairs = best.select("class_id", (-F.col("best.id")).alias("class_id_b"))
-    pairs = pairs.join(classes.select(*member), "class_id").join(other(classes, *member), "class_id_b").where(alike())
-    links = stored(confirmed(pairs.select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b")), docs), "links_to_middle")
+    pairs = pairs.join(classes.select(*member), "class_id").join(other(classes, *member), "class_id_b").where(alike(similarity))
+    links = stored(confirmed(pairs.select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b")), docs, similarity), "links_to_middle")
 
     # Members of one component need not meet again.
     named = components(links).withColumnRenamed("node", "class_id")
@@ -175,10 +203,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     same_list = (F.col("coordinate") == F.col("coordinate_b")) & (F.col("value") == F.col("value_b"))
     apart = (F.col("class_id") < F.col("class_id_b")) & (F.col("component") != F.col("component_b"))
     # A pair that shares several lists is taken in the first of them.
-    first = F.coalesce(*[F.when(F.col("posts")[i] == F.col("posts_b")[i], i) for i in range(PREFIX)])
-    pairs = rest.join(second, same_list & apart & alike() & (F.col("coordinate") == first))
+    first = F.coalesce(*[F.when(F.col("posts")[i] == F.col("posts_b")[i], i) for i in range(coordinates)])
+    pairs = rest.join(second, same_list & apart & alike(similarity) & (F.col("coordinate") == first))
     pairs = pairs.select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"))
-    links = links.unionByName(confirmed(pairs, docs))
+    links = links.unionByName(confirmed(pairs, docs, similarity))
 
     named = components(links).withColumnRenamed("node", "class_id")
     found = classes.join(named, "class_id", "left").select(*keys, F.coalesce("component", "class_id").alias("component_id"))
@@ -189,12 +217,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without the documents that have a near duplicate with a smaller id.
 
     Of rows that repeat an id, one with the smallest text stays.
     """
-    gone = find_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    gone = find_near_duplicates(docs, similarity).where("not kept").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
@@ -206,4 +234,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_root: str) -> DataFrame:
     """Near-duplicate component of every document, over whole texts."""
-    return find_near_duplicates(read_table(spark, data_root, "documents"))
+    return find_near_duplicates(read_table(spark, data_root, "documents"), 0.85)

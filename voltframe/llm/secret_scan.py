@@ -45,9 +45,18 @@ BASE_RULES = (
     # The same runs as [0-9a-f]+ of at least 32 characters, without a match for each short run.
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
+#: A private key: all up to its END line, whatever stands between. Without one, the headers of an encrypted key, the
+#: long base64 lines and a last short one. Loops are possessive, so that long keys need no deep stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\s\\\"'>#|*,;]*+(?:\\[nr])*+(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+"
+    r"(?:[\s\\\"'>#|*,;]*+[A-Za-z0-9+/=]{16,}+)*+"
+    r"(?:[\s\\\"'>#|*,;]*+[A-Za-z0-9+/=]++(?=[^\S\n]*(?:[\r\n\"'\\]|$)))?)"
+)
 #: Published formats of further credentials.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

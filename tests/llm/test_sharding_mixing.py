@@ -48,6 +48,24 @@ def water_fill(sizes, weights, epochs):
         held |= above
 
 
+def least_miss(parts, target):
+    """How near whole repetitions and any choice of the documents come to the target."""
+    sums = 1
+    for size in parts:
+        sums |= sums << size
+    rest = target % sum(parts) if sum(parts) else 0
+    return min(abs(rest - i) for i, bit in enumerate(reversed(bin(sums)[2:])) if bit == "1")
+
+
+@pytest.mark.parametrize("share", [0.3, 0.7])
+def test_a_very_long_document_leaves_no_gap(spark, share):
+    """Sources of one text with 60,000 words and 400 with 100 words."""
+    texts = [(1000 * s + i, "word " * (100 if i else 60_000), f"s{s}") for s in range(8) for i in range(401)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = mix(docs, weight=F.lit(1), share=share).groupBy("source").agg(F.sum("taken").alias("taken")).collect()
+    assert len(got) == 8 and all(abs(r["taken"] - share * 100_000) <= 100 for r in got)
+
+
 def test_mix_meets_water_filled_targets(spark):
     docs = spark.createDataFrame(rows(), SCHEMA)
     got = mix(docs, weight=F.col("source_rank") % 3 + 1).collect()
@@ -64,7 +82,8 @@ def test_mix_meets_water_filled_targets(spark):
         assert 0 <= r["taken"] <= 3 * r["size"]
         taken[r["source"]] += r["taken"]
     for s in sizes:
-        assert abs(taken[s] - target[s]) <= (15_000 if s == "s1" else 2)
+        parts = [r["size"] for r in got if r["source"] == s]
+        assert abs(taken[s] - target[s]) <= 2 + least_miss(parts, target[s])
     again = mix(docs.repartition(7), weight=F.col("source_rank") % 3 + 1).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.frames import free_name, stored, word_count
-from voltframe.llm.ordering import hash_bucket, total_before
+from voltframe.llm.ordering import BUCKETS, hash_bucket, total_before
 from voltframe.session import read_table
 
 MAX_EPOCHS = 3.0
+#: Parts of a source that meet its sums apart from each other, so that a large one spreads over many tasks.
 PARTS = 64
 
 
@@ -44,6 +45,37 @@ def fill_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = MAX
     )
 
 
+def by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows with the columns of their source, from a table with one row for each ``stratum``."""
+    parts = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")).join(parts, ["stratum", "part"])
+
+
+def draw_rows(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``row`` of the documents that fill each source's ``need`` in the seeded order.
+
+    A document that is larger than what is still needed is passed over. Each round takes
+    all up to the next such document, until nothing more fits. Documents without which
+    their source could not fill the need come first.
+    """
+    needed = F.col("source_size") - F.col("size") < F.col("need")
+    left = by_source(rows, sources.select("stratum", "source_size", "need")).where("size > 0 and size <= need")
+    left = left.select(
+        "row", "stratum", "key", "doc_id", "size", (hash_bucket("key") + F.when(needed, 0).otherwise(BUCKETS)).alias("bucket"), F.col("need").alias("rest")
+    )
+    drawn = None
+    while True:
+        ordered = total_before(left, ["stratum"], "bucket", ["key", "doc_id"], F.col("size"), "before")
+        tried = stored(ordered.withColumn("fits", F.col("before") + F.col("size") <= F.col("rest")).drop("before"), "mix_tried")
+        found = tried.where("fits").select("row")
+        drawn = found if drawn is None else drawn.unionByName(found)
+        taken = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
+        rests = tried.groupBy("stratum").agg((F.first("rest") - taken).alias("rest"))
+        left = by_source(tried.where("not fits").drop("fits", "rest"), rests).where("size <= rest").drop("part")
+        if left.isEmpty():
+            return drawn
+
+
 def mix(
     docs: DataFrame,
     weight=None,
@@ -57,8 +89,9 @@ def mix(
     ``source_rank`` from 0 by code point, null last); without it, sources weigh
     ``source_size ** 0.7``, which lifts small ones. ``times`` says how often the mix
     takes the document, ``taken`` how many words that gives. The seeded order is
-    followed until the next document would pass the target; one last document whose
-    size comes nearest to the rest is added if that helps. Documents without words are
+    followed, without documents that would pass the target, until no other fits; one last
+    document whose size comes nearest to the rest is added if that helps, and others make
+    room for it. Documents without words are
     taken as often as their source's whole repetitions. Rows without a source form one
     source. Repeated rows are separate documents.
     """
@@ -68,7 +101,8 @@ def mix(
         word_count(F.col("text")).alias("size"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stratum"),
     )
-    rows = stored(rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "size")), "mix_rows")
+    key = F.xxhash64(F.lit(seed), "doc_id", "size")
+    rows = stored(rows.withColumns({"key": key, "row": F.monotonically_increasing_id()}), "mix_rows")
     by_code_point = Window.orderBy(F.col("source").asc_nulls_last())
     sources = (
         rows.groupBy("stratum", "source")
@@ -87,35 +121,27 @@ def mix(
         }
     ).select("stratum", "source_size", "target", "whole", "need")
 
-    ordered = total_before(
-        rows.withColumn("bucket", hash_bucket("key")), ["stratum"], "bucket", ["key", "doc_id"], F.col("size"), "before"
-    )
-    drawn = ordered.join(sources, "stratum").withColumn(
-        "extra", ((F.col("size") > 0) & (F.col("before") + F.col("size") <= F.col("need"))).cast("int")
-    )
-    drawn = stored(drawn.drop("bucket", "before"), "mix_drawn")
-    left = drawn.groupBy("stratum").agg((F.first("need") - F.sum(F.col("size") * F.col("extra"))).alias("rest"))
+    drawn = rows.join(draw_rows(rows, sources).withColumn("extra", F.lit(1)), "row", "left")
+    drawn = stored(by_source(drawn.withColumn("extra", F.coalesce("extra", F.lit(0))), sources), "mix_drawn")
+    taken = F.sum(F.col("size") * F.col("extra"))
+    left = drawn.groupBy("stratum").agg(taken.alias("drawn_size"), (F.first("need") - taken).alias("rest"))
     miss = F.abs(F.col("rest") - F.col("size"))
-    # Parts of a source are searched on their own first, so that a large one spreads over many tasks.
-    part = F.pmod("key", F.lit(PARTS)).cast("int")
+    over = (F.col("size") - F.col("rest")).alias("over")
     last = (
-        drawn.where("extra = 0 and size > 0")
-        .withColumn("part", part)
-        .join(left.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["stratum", "part"])
+        by_source(drawn.where("extra = 0 and size > 0").drop("part"), left)
         .where(miss < F.col("rest"))
         .groupBy("stratum", "part")
-        .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id")).alias("last"))
+        .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id", "row", over, "drawn_size")).alias("last"))
         .groupBy("stratum")
         .agg(F.min("last").alias("last"))
     )
-    # Rows that repeat both id and size share a key; only the first of them may be the last one drawn.
-    same = Window.partitionBy("stratum", "key", "doc_id").orderBy("extra")
-    is_last = F.col("last").isNotNull() & (F.col("copy") == 1)
-    last = last.select("stratum", F.col("last.key").alias("key"), F.col("last.doc_id").alias("_id"), "last")
-    chosen = drawn.withColumn("copy", F.row_number().over(same)).join(last, ["stratum", "key"], "left")
-    is_last = is_last & F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("extra") == 0)
-    times = F.col("whole") + F.col("extra") + F.coalesce(is_last, F.lit(False)).cast("int")
-    return chosen.select(
+    last = stored(last.select("stratum", "last.row", "last.over", "last.drawn_size"), "mix_last")
+    # What the last document gives too much, others give back.
+    surplus = last.select("stratum", F.col("drawn_size").alias("source_size"), F.col("over").alias("need"))
+    back = draw_rows(drawn.where("extra = 1").select("row", "stratum", "key", "doc_id", "size"), surplus)
+    changes = last.select("row", F.lit(1).alias("change")).unionByName(back.select("row", F.lit(-1).alias("change")))
+    times = F.col("whole") + F.col("extra") + F.coalesce("change", F.lit(0))
+    return drawn.join(changes, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from voltframe.llm.itq_dedup import link_vectors
 from voltframe.llm.rotated_codes import nearest
@@ -36,6 +37,28 @@ def test_links_match_all_pairs(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_with_a_large_common_mean(spark):
+    """Pairs just above the least cosine, in vectors whose mean has a squared length of about 0.7."""
+    draw = np.random.default_rng(2)
+    base = draw.normal(size=(3000, 32)) + 1.55 * np.ones(32)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    side = draw.normal(size=base.shape)
+    side -= (side * base).sum(axis=1, keepdims=True) * base
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    data = np.vstack([base, 0.905 * base + np.sqrt(1 - 0.905**2) * side])
+    linked = data @ data.T >= 0.9
+    np.fill_diagonal(linked, False)
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).agg(F.sum("n_links")).first()[0]
+    assert 0.95 * linked.sum() <= found <= linked.sum()
+
+
+def test_vectors_of_many_lengths(spark):
+    rows = [(100 * n + i, [1.0] * n + [0.1 * i]) for n in range(1, 90) for i in range(2)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(rows) and all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] // 100 * 100 for r in got)
+
+
 def test_neighbours_match_brute_force(spark):
     data, rows = made_up_vectors()
     vectors = spark.createDataFrame(rows, SCHEMA)

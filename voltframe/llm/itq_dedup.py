@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.llm.frames import stored
+from voltframe.llm.frames import pieces, stored
 from voltframe.llm.graph import components
 from voltframe.llm.vectors import matrix, valid_vectors
 from voltframe.session import read_table
@@ -28,6 +28,12 @@ COSINE = 0.9
 SAMPLE_ROWS = 8_192
 #: Chance to miss a pair at the least similarity in all tables.
 MISS = 0.02
+#: Pairs that are made at the least similarity, to see in how many tables such pairs meet.
+TRIAL_PAIRS = 2_000
+#: Up to this many vectors of one length share one bucket, without codes.
+FEW = 256
+#: Comparisons that cost as much as posting a vector in one more table.
+POSTING = 64
 #: Rows of a bucket that are compared with each other, or with as many others, by one call.
 BLOCK = 2_048
 
@@ -43,14 +49,54 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return rotation
 
 
-def table_plan(rows: int, cosine: float = COSINE, miss: float = MISS) -> tuple[int, int]:
-    """Bits of a substring, and the number of tables that find a pair with the wanted chance.
+def trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of the sample and partners at exactly the given cosine.
+
+    The first half of the partners lies in random directions, the second half towards
+    other vectors of the sample.
+    """
+    draw = np.random.default_rng(len(sample))
+    first = sample[draw.integers(len(sample), size=2 * TRIAL_PAIRS)]
+    toward = draw.normal(size=first.shape)
+    toward[TRIAL_PAIRS:] = sample[draw.integers(len(sample), size=TRIAL_PAIRS)] + 1e-9 * toward[TRIAL_PAIRS:]
+    toward -= (toward * first).sum(axis=1, keepdims=True) * first
+    toward /= np.maximum(np.linalg.norm(toward, axis=1, keepdims=True), 1e-300)
+    return first, cosine * first + math.sqrt(max(0.0, 1 - cosine**2)) * toward
+
+
+def substring_width(rows: int, agree: float) -> int:
+    """Bits of a substring that find pairs with the least work, if similar vectors agree on a bit with this chance.
 
     Substrings grow with the logarithm of the rows, so that buckets keep their size.
     """
-    width = min(24, max(8, round(math.log2(max(rows, 1))) - 6))
-    agree = (1 - math.acos(cosine) / math.pi) ** width
-    return width, math.ceil(math.log(miss) / math.log(1 - agree))
+    widest = min(24, max(8, round(math.log2(max(rows, 1))) - 6))
+    tables = lambda width: math.log(MISS) / math.log1p(-min(agree**width, 1 - MISS))
+    return min(range(1, widest + 1), key=lambda width: tables(width) * (POSTING + rows / 2**width))
+
+
+def learn_tables(sample: np.ndarray, rows: int, cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centre, directions of all bits, and bits of a substring, for ``rows`` vectors like the sample's unit vectors.
+
+    Similar vectors stand at a wider angle once the centre is taken off. Tables are
+    therefore added until enough pairs at the least similarity meet in one of them.
+    """
+    centre = sample.mean(axis=0)
+    first, second = (side - centre for side in trial_pairs(sample, cosine))
+    turns = [learn_rotation(sample - centre, 0)]
+    same = (first @ turns[0] >= 0) == (second @ turns[0] >= 0)
+    lengths = np.linalg.norm(first, axis=1) * np.linalg.norm(second, axis=1)
+    angles = np.arccos(np.clip((first * second).sum(axis=1) / np.maximum(lengths, 1e-300), -1, 1))
+    # Vectors near the centre stand at the widest angles and need the most tables.
+    width = substring_width(rows, 1 - np.quantile(angles, 0.95) / math.pi)
+    met, tables = np.zeros(len(first), bool), 0
+    while True:
+        while same.shape[1] >= width:
+            met |= same[:, :width].all(axis=1)
+            same, tables = same[:, width:], tables + 1
+            if min(met[:TRIAL_PAIRS].mean(), met[TRIAL_PAIRS:].mean()) >= 1 - MISS:
+                return centre, np.hstack(turns)[:, : width * tables], width
+        turns.append(learn_rotation(sample - centre, len(turns)))
+        same = np.hstack([same, (first @ turns[-1] >= 0) == (second @ turns[-1] >= 0)])
 
 
 def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -64,24 +110,24 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = stored(
         vectors.groupBy("embedding", "size").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector_classes"
     )
-    width, tables = table_plan(classes.count(), cosine)
     models = {}
-    for size in [r["size"] for r in classes.select("size").distinct().limit(64).collect()]:
+    for size, rows in classes.groupBy("size").count().where(F.col("count") > FEW).collect():
         order = F.xxhash64("class_id")
-        rows = classes.where(F.col("size") == size).orderBy(order, "class_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
-        sample = matrix(rows["embedding"])
+        chosen = classes.where(F.col("size") == size).orderBy(order, "class_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
+        sample = matrix(chosen["embedding"])
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-        centre = sample.mean(axis=0)
-        turns = [learn_rotation(sample - centre, seed) for seed in range(math.ceil(width * tables / size))]
-        models[size] = centre, np.hstack(turns)[:, : width * tables]
+        models[size] = learn_tables(sample, rows, cosine)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in pieces(batches):
             for size, part in batch.groupby("size"):
-                centre, rotation = models[size]
+                if size not in models:
+                    yield pd.DataFrame({"class_id": part["class_id"], "keys": [np.zeros(1, np.int32)] * len(part)})
+                    continue
+                centre, rotation, width = models[size]
                 unit = matrix(part["embedding"])
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                bits = ((unit - centre) @ rotation >= 0).reshape(len(part), tables, width)
+                bits = ((unit - centre) @ rotation >= 0).reshape(len(part), -1, width)
                 keys = bits @ (1 << np.arange(width))
                 yield pd.DataFrame({"class_id": part["class_id"], "keys": list(keys.astype(np.int32))})
 
@@ -135,7 +181,8 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
             out.append(pd.DataFrame({"class_id": ids[some], "links": links[some], "first_id": least[some]}))
         return pd.concat(out) if out else pd.DataFrame({"class_id": [], "links": [], "first_id": []}).astype("int64")
 
-    parts = max(64, classes.count() * tables // 20_000)
+    postings = keys.agg(F.sum(F.size("keys")).alias("n")).first()["n"] or 0
+    parts = max(64, postings // 20_000)
     group = F.pmod(F.xxhash64(*bucket, "low", "high"), F.lit(parts)).alias("part")
     found = stored(full.groupBy(group).applyInPandas(compare, "class_id long, links long, first_id long"), "vector_links")
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))

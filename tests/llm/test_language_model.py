@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltframe.llm.language_model import (
-    CONTEXTS,
+    FEWEST_CONTEXTS,
     STRENGTH,
     Bucket,
     Corpus,
@@ -49,11 +49,11 @@ def test_probabilities_add_up():
     """After a sweep, the known words and the unknown one have a probability of 1 in every context."""
     pairs, context = np.array([3, 1, 2, 1]), np.array([0, 1, 2, 1, 0, 2, 2], np.uint16)
     bucket = Bucket(0, pairs, np.full(4, -1, np.int16), context, np.array([50, 3, 1, 7, 2, 2, 0]))
-    customers = np.bincount(context, weights=bucket.count, minlength=CONTEXTS)
+    customers = np.bincount(context, weights=bucket.count, minlength=FEWEST_CONTEXTS)
     corpus, history = Corpus(65, 4, customers, np.zeros(0), 0.7, 0.6), []
     for _ in range(3):
         *_, (tables, seats, parent_tables) = bucket.sweeps(corpus, history)
-        sums = np.bincount(context, weights=tables, minlength=CONTEXTS)
+        sums = np.bincount(context, weights=tables, minlength=FEWEST_CONTEXTS)
         history.append(Totals(sums, float(parent_tables.sum()), np.zeros(0), np.zeros(0)))
     parent = bucket.parent(corpus, history[-1], seats, parent_tables)
     unknown = bucket.parent(corpus, history[-1], 0, 0)

@@ -1,6 +1,6 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Each context, the preceding word by a hash of fixed width, is a restaurant in which
+Each context, the preceding word by a hash that widens with the corpus, is a restaurant in which
 the following words sit at tables. All contexts share one parent: every table sends a
 customer there, so that a word is likely in a new context if it occurs in many. The
 parent's own parent is uniform over the known words and one unknown word. Gibbs
@@ -29,12 +29,13 @@ from voltframe.llm.frames import WORD, stored
 from voltframe.llm.toxicity import held_out
 from voltframe.session import read_table
 
-CONTEXTS = 4_096
+#: Fewest and most restaurants; between them there is one for so many tokens of text.
+FEWEST_CONTEXTS, MOST_CONTEXTS, CONTEXT_TOKENS = 1 << 12, 1 << 16, 1 << 4
 SWEEPS, KEPT = 4, 2
 #: Tokens that one bucket should hold.
-BUCKET_TOKENS = 2_000_000
-#: Documents packed at once; their positions must fit 15 bits.
-BATCH_ROWS = 4_096
+BUCKET_TOKENS = 1_000_000
+#: Documents packed at once, whose positions must fit 15 bits, and characters of all their texts but the first.
+BATCH_ROWS, BATCH_CHARS = 4_096, 2_000_000
 #: A word with this share of the tokens is dealt by context as well; there are at most as many as its inverse.
 FREQUENT = 1 / 1_024
 #: Strength of the parents' pull on contexts with few words.
@@ -160,7 +161,7 @@ class Bucket:
 
 
 #: What a bucket adds to a document: unknown tokens and the two scores.
-SUMS = np.dtype([("unknown", np.uint32), ("base", np.float64), ("score", np.float32)])
+SUMS = np.dtype([("unknown", np.uint32), ("base", np.float64), ("score", np.float64)])
 
 
 def split_arrays(data: bytes, length: int, *kinds) -> list[np.ndarray]:
@@ -176,20 +177,33 @@ def parent_pull(corpus: Corpus, totals: Totals, words: int) -> np.ndarray:
     return np.full(words, (STRENGTH + corpus.parent_discount * totals.parent_tables) / (corpus.words + 1))
 
 
-def packed_tokens(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
+def text_batches(whole: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of bounded numbers of rows and characters."""
+    chars = whole["text"].str.len().fillna(0).to_numpy().cumsum()
+    start = 0
+    while start < len(whole):
+        end = int(np.searchsorted(chars, chars[start] + BATCH_CHARS, "right"))
+        end = min(end, start + BATCH_ROWS)
+        yield whole[start:end]
+        start = end
+
+
+def packed_tokens(docs: DataFrame, buckets: int, contexts: int, frequent: np.ndarray) -> DataFrame:
     """Occurrences of words by bucket and batch of documents, as arrays, and one row with each batch's ids."""
 
+    shift = np.uint64(65 - contexts.bit_length())
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
-            for start in range(0, len(whole), BATCH_ROWS):
-                batch, number = whole[start : start + BATCH_ROWS], number + 1
+            for batch in text_batches(whole):
+                number += 1
                 found = [word_hashes(t) for t in batch["text"]]
                 sizes = [len(f) for f in found]
                 word = np.concatenate(found)
                 before = np.concatenate([START.reshape(1), word[:-1]])
                 before[np.cumsum([0, *sizes[:-1]])] = START
-                context = ((before * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.uint16)
+                context = ((before * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.uint16)
                 mark = np.arange(len(batch), dtype=np.uint16) | np.where(batch["held_out"], np.uint16(0), TRAIN)
                 doc = np.repeat(mark, sizes)
                 spread = np.where(np.isin(word, frequent), context.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03), np.uint64(0))
@@ -279,7 +293,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     without an id are scored, and learned from, one by one.
     """
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    buckets = max(12, math.ceil(size / 6 / BUCKET_TOKENS))
+    tokens = size / 6
+    buckets = max(12, math.ceil(tokens / BUCKET_TOKENS))
+    contexts = 1 << int(np.clip(tokens / CONTEXT_TOKENS, FEWEST_CONTEXTS, MOST_CONTEXTS)).bit_length() - 1
     # Which words are dealt by context decides about the load of tasks only, so a sample will do.
     words = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).select(
         F.explode(F.regexp_extract_all(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(f"({WORD})"))).alias("word")
@@ -289,14 +305,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     often = [r["word"] for r in counts.where(F.col("count") >= max(8, total * FREQUENT)).collect()]
     frequent = np.unique(np.append([word_hashes(w)[0] for w in often], END).astype(np.uint64))
 
-    state = stored(gathered(packed_tokens(docs, buckets, frequent), frequent), "model_buckets")
+    state = stored(gathered(packed_tokens(docs, buckets, contexts, frequent), frequent), "model_buckets")
     shared = len(frequent)
 
     def add_up(bucket: Bucket, tables: np.ndarray, customers: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
         own = bucket.frequent < 0
         return np.concatenate(
             [
-                np.bincount(bucket.context, weights=tables, minlength=CONTEXTS),
+                np.bincount(bucket.context, weights=tables, minlength=contexts),
                 np.bincount(bucket.frequent[~own], weights=customers[~own], minlength=shared),
                 [parent_tables[own].sum()],
             ]
@@ -307,13 +323,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
         counts = bucket.by_word(bucket.count)
         own = bucket.frequent < 0
         extra = [(bucket.count == 1).sum(), (bucket.count == 2).sum(), (start[1][own] == 1).sum(), (start[1][own] == 2).sum()]
-        customers = np.bincount(bucket.context, weights=bucket.count, minlength=CONTEXTS)
+        customers = np.bincount(bucket.context, weights=bucket.count, minlength=contexts)
         often = np.bincount(bucket.frequent[~own], weights=counts[~own], minlength=shared)
         return np.concatenate([add_up(bucket, *start), customers, often, extra, [1]])
 
-    sums = np.resize(summed(state, first_sums), 2 * CONTEXTS + 2 * shared + 6)
-    tables, customers, parent_tables, rest = np.split(sums, [CONTEXTS, CONTEXTS + shared, CONTEXTS + shared + 1])
-    context_customers, counts, (pair_1, pair_2, word_1, word_2, _) = np.split(rest, [CONTEXTS, CONTEXTS + shared])
+    sums = np.resize(summed(state, first_sums), 2 * contexts + 2 * shared + 6)
+    tables, customers, parent_tables, rest = np.split(sums, [contexts, contexts + shared, contexts + shared + 1])
+    context_customers, counts, (pair_1, pair_2, word_1, word_2, _) = np.split(rest, [contexts, contexts + shared])
     discount = lambda once, twice: float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.98))
     corpus = Corpus(
         int(context_customers.sum()),
@@ -331,7 +347,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             return np.append(add_up(bucket, *last), 1)
 
         tables, customers, (parent_tables, _) = np.split(
-            np.resize(summed(state, after_sweep), CONTEXTS + shared + 2), [CONTEXTS, CONTEXTS + shared]
+            np.resize(summed(state, after_sweep), contexts + shared + 2), [contexts, contexts + shared]
         )
         pull = parent_pull(corpus, history[-1], shared)
         seats = draw_tables(customers.astype(np.int64), pull, corpus.parent_discount, np.random.default_rng([sweep]))

@@ -155,8 +155,10 @@ class Codec:
     """
 
     #: Words remembered by one Python worker; beyond that it starts afresh.
-    MOST_WORDS = 500_000
+    MOST_WORDS = 150_000
     WORDS_A_BATCH = 512
+    #: Words encoded at once, as the library's results take far more memory than the ids.
+    NEW_WORDS = 16_384
 
     def __init__(self, data: bytes) -> None:
         self.model = PieceModel.parse(data)
@@ -192,7 +194,9 @@ class Codec:
             if len(self.words) + len(new) > self.MOST_WORDS:
                 self.words.clear()
                 new = {w for words in parts for w in words}
-            self._learn(list(new))
+            words = list(new)
+            for start in range(0, len(words), self.NEW_WORDS):
+                self._learn(words[start : start + self.NEW_WORDS])
         known = self.words
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in parts]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html as html_lib
+import itertools
 import os
 import re
 
@@ -38,3 +39,24 @@ def test_odd_pages(spark):
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
     assert got[1] == got[2] == "" and got[None].startswith("plain text") and len(got[4]) > 50_000
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+def test_malformed_markup_costs_no_text():
+    body = "<article><p>A first sentence that is long enough.{}<p>And a second one, which is long as well.</p></article>"
+    want = "A first sentence that is long enough.\nAnd a second one, which is long as well."
+    hidden = ["<![foo[ x ]]>", "<![endif]-->", "<object data=x>", "<template>", "<textarea>typed text</textarea>", "<![CDATA[ y ]]>", "<svg><text>no</text></svg>"]
+    for markup in hidden:
+        assert main_text(body.format(markup), trained_field()) == want, markup
+    assert main_text(body.format("") + "<![if", trained_field()).startswith(want)
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    field = trained_field()
+    for page in labelled_pages(20, seed=5):
+        features, _ = labelled_chain(page)
+        for start in range(0, len(features) - 6, 6):
+            part = features[start : start + 6]
+            votes = [sum(field.weights.get(f, 0.0) for f in block) for block in part]
+            score = lambda y: sum(v for v, inside in zip(votes, y) if inside) + sum(field.steps[a][b] for a, b in zip(y, y[1:]))
+            best = max(map(score, itertools.product((0, 1), repeat=6)))
+            assert abs(score([int(y) for y in field.decode(part)]) - best) < 1e-9

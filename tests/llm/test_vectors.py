@@ -76,3 +76,11 @@ def test_neighbours_match_brute_force(spark):
     assert right >= 0.98 * 20 * len(got)
     assert nearest(vectors.limit(3), vectors.limit(1)).count() == 2
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_very_small_components_keep_their_direction(spark):
+    draw = np.random.default_rng(3)
+    data = draw.normal(size=(400, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(400, (data[0] * 1e-170).tolist())]
+    found = {r["vec_id"]: r["component_id"] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found[400] == found[0] == 0

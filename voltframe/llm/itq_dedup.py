@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltframe.llm.frames import pieces, stored
 from voltframe.llm.graph import components
-from voltframe.llm.vectors import matrix, valid_vectors
+from voltframe.llm.vectors import matrix, unit_rows, valid_vectors
 from voltframe.session import read_table
 
 COSINE = 0.9
@@ -114,8 +114,7 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
     for size, rows in classes.groupBy("size").count().where(F.col("count") > FEW).collect():
         order = F.xxhash64("class_id")
         chosen = classes.where(F.col("size") == size).orderBy(order, "class_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
-        sample = matrix(chosen["embedding"])
-        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+        sample = unit_rows(matrix(chosen["embedding"]))
         models[size] = learn_tables(sample, rows, cosine)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,8 +124,7 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
                     yield pd.DataFrame({"class_id": part["class_id"], "keys": [np.zeros(1, np.int32)] * len(part)})
                     continue
                 centre, rotation, width = models[size]
-                unit = matrix(part["embedding"])
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                unit = unit_rows(matrix(part["embedding"]))
                 bits = ((unit - centre) @ rotation >= 0).reshape(len(part), -1, width)
                 keys = bits @ (1 << np.arange(width))
                 yield pd.DataFrame({"class_id": part["class_id"], "keys": list(keys.astype(np.int32))})
@@ -153,8 +151,7 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
         for (_, table, _, low, high), rows in part.groupby([*bucket, "low", "high"], sort=False):
             if len(rows) < 2:
                 continue
-            unit = matrix(rows["embedding"])
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            unit = unit_rows(matrix(rows["embedding"]))
             linked = unit @ unit.T >= cosine
             np.fill_diagonal(linked, False)
             if low != high:

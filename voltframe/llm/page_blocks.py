@@ -9,7 +9,9 @@ from html.parser import HTMLParser
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text.
-SILENT = frozenset("script style noscript template svg iframe object".split())
+SILENT = frozenset("script style noscript template svg iframe object textarea".split())
+#: Those among them that take the rest of the page if their end tag is missing.
+RAW = frozenset("script style textarea".split())
 #: Elements that do not end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -60,6 +62,22 @@ class BlockParser(HTMLParser):
         self.linked = 0
         self.in_link = False
         self.silent = ""
+        self.at = 0
+        self.last_ends: dict[str, int] = {}
+
+    def parse_starttag(self, i: int) -> int:
+        self.at = i
+        return super().parse_starttag(i)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Marked sections mean nothing in HTML: browsers skip them up to the next ">".
+        return self.parse_bogus_comment(i)
+
+    def has_end(self, tag: str) -> bool:
+        """Whether an end tag of this name is still to come."""
+        if tag not in self.last_ends:
+            self.last_ends[tag] = self.rawdata.lower().rfind(f"</{tag}")
+        return self.at < self.last_ends[tag]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -72,7 +90,7 @@ class BlockParser(HTMLParser):
         if self.silent:
             return
         if tag in SILENT:
-            self.silent = tag
+            self.silent = tag if tag in RAW or self.has_end(tag) else ""
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":

@@ -24,3 +24,9 @@ def valid_vectors(df: DataFrame) -> DataFrame:
 def matrix(vectors: pd.Series) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
     return np.array(vectors.tolist(), dtype=float).reshape(len(vectors), -1)
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; the largest component is divided out first, so that no length is lost to rounding."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

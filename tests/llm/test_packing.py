@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from voltframe.llm import packing
 
 SCHEMA = "doc_id long, source string, text string, row int, ids string"
-ODD = ["", None, " ", "It's 2029! <|endoftext|> ok", "Ünïcode ΟΔΟΣ İstanbul x", "a\x1cb …“.” don't", "word " * 30_000]
+ODD = ["", None, " ", "It's 2029! <|endoftext|> ok", "Ünïcode ΟΔΟΣ İstanbul x", "a\x1cb …“.” don't", "word " * 30_000, "“. a“. 5. a5.. ... x'. x'?! ,b. é. ß?", "e\u0301. \u0301. x\u0301,"]
 
 
 def original_ids(text: str | None) -> list[int]:
@@ -80,4 +80,4 @@ def test_tokenizers_that_keep_case_encode_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = packing.WordEncoder(packing.read_tokenizer(path))
     text = "Two  Words\nhere"
-    assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == Tokenizer.from_file(path).encode(text).ids
+    assert np.frombuffer(encoder.encode([text.encode()])[0], encoder.kind).tolist() == Tokenizer.from_file(path).encode(text).ids

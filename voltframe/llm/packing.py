@@ -17,6 +17,8 @@ from __future__ import annotations
 import json
 import math
 import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,12 +41,26 @@ LENGTH = 2_048
 END_ID = 1
 #: Fewest tokens that a source takes at once, so that documents are not cut into crumbs.
 GRAIN = 64
+#: Signs that tokenizers part from a letter or digit before them; an apostrophe may belong to the word.
+SIGNS = string.punctuation.replace("'", "").encode()
 #: Tokens of a source that go to the same stretch.
 CHUNK = 4_096
 #: Tokens of one stretch, which one task fills; with empty texts only, these are as many documents.
 STRETCH = 1 << 20
 
 
+def ends_in_letter(word: bytes) -> bool:
+    """Whether a letter or digit comes last and stays one when the tokenizer normalises it."""
+    last = word[-1:] if word[-1:].isascii() else word.decode("utf-8", "replace")[-1].encode()
+    return stays_letter(last)
+
+
+@lru_cache(10_000)
+def stays_letter(char: bytes) -> bool:
+    plain = unicodedata.normalize("NFC", char.decode()).lower()
+    return len(plain) == 1 and plain.isalnum()
+
+
 class WordEncoder:
     """Token ids of texts, with the ids of each word remembered.
 
@@ -53,8 +69,8 @@ class WordEncoder:
     encode whole texts.
     """
 
-    #: Words remembered by one Python worker; beyond that it starts afresh.
-    MOST_WORDS = 400_000
+    #: Words remembered by one Python worker from batch to batch: the first ones met, as frequent words come early.
+    MOST_WORDS = 300_000
     WORDS_A_TEXT = 256
 
     def __init__(self, data: str) -> None:
@@ -72,34 +88,37 @@ class WordEncoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian numbers of type ``kind``."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text, given in UTF-8, as little-endian numbers of type ``kind``."""
         if not self.by_word:
-            return self._plain(texts)
-        found = [text.encode("utf-8", "replace").lower().split() for text in texts]
+            return self._plain([text.decode("utf-8", "replace") for text in texts])
+        found = [text.lower().split() for text in texts]
         new: set[bytes] = set()
         for words in found:
             new.update(filterfalse(self.words.__contains__, words))
-        if len(self.words) + len(new) > self.MOST_WORDS:
-            self.words.clear()
-            new = set().union(*found)
-        self._learn(list(new))
+        self._learn(new)
         ids = self.words.__getitem__
-        return [b"".join(map(ids, words)) for words in found]
-
-    def _learn(self, words: list[bytes]) -> None:
-        names = [w.decode() for w in words]
+        result = [b"".join(map(ids, words)) for words in found]
+        while len(self.words) > self.MOST_WORDS:
+            self.words.popitem()
+        return result
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A word and the signs after it are encoded apart in any case.
+        signed = [(word, core) for word in words if (core := word.rstrip(SIGNS)) != word and ends_in_letter(core)]
+        words = words.difference([word for word, _ in signed]).union([part for word, core in signed for part in (core, word[len(core) :])])
+        names = {word.decode("utf-8", "replace"): word for word in words if word not in self.words}
         # A word of letters only has one end, so many can be told apart in one text.
-        plain = [i for i, name in enumerate(names) if name.isalpha()]
-        odd = [i for i, name in enumerate(names) if not name.isalpha()]
+        plain, odd = [n for n in names if n.isalpha()], [n for n in names if not n.isalpha()]
         groups = [plain[i : i + self.WORDS_A_TEXT] for i in range(0, len(plain), self.WORDS_A_TEXT)]
-        for group, data in zip(groups, self._plain([" ".join([names[i] for i in g]) for g in groups])):
+        for group, data in zip(groups, self._plain([" ".join(g) for g in groups])):
             cuts = (np.flatnonzero(self.ends[np.frombuffer(data, self.kind)]) + 1) * np.dtype(self.kind).itemsize
             if len(cuts) == len(group):
-                self.words.update((words[i], data[a:b]) for i, a, b in zip(group, [0, *cuts[:-1].tolist()], cuts.tolist()))
+                self.words.update((names[n], data[a:b]) for n, a, b in zip(group, [0, *cuts[:-1].tolist()], cuts.tolist()))
             else:
                 odd += group
-        self.words.update(zip([words[i] for i in odd], self._plain([names[i] for i in odd])))
+        self.words.update(zip([names[n] for n in odd], self._plain(odd)))
+        self.words.update((word, self.words[core] + self.words[word[len(core) :]]) for word, core in signed)
 
 
 @lru_cache(1)
@@ -127,12 +146,12 @@ def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(start, 1_000)
-                ids = [found + end for found in own.encode([t or "" for t in batch["text"].to_pylist()])]
+                ids = [found + end for found in own.encode([t or b"" for t in batch["text"].to_pylist()])]
                 count = pa.array([len(i) // len(end) for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], count, pa.array(ids, pa.binary())],
                                                  ["doc_id", "source", "n_tokens", "ids"])
 
-    rows = docs.select("doc_id", F.col("source").cast("string"), "text")
+    rows = docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("binary"))
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, n_tokens long, ids binary")
 
 
@@ -244,7 +263,7 @@ def pack_tokens(tokens: DataFrame, length: int = LENGTH, seed: int = 29) -> Data
 
 def id_array(data: bytes, count: int) -> np.ndarray:
     """The ids of a piece as 32-bit numbers."""
-    return np.frombuffer(data, f"<u{len(data) // count}").astype("<u4")
+    return np.frombuffer(data, f"<u{len(data) // max(count, 1) or 4}").astype("<u4")
 
 
 def padded_sequences(pieces: DataFrame, length: int = LENGTH, pad_id: int = 0) -> DataFrame:
@@ -270,8 +289,10 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["ids"].to_pylist(), batch["length"].to_pylist())
-            sums = pa.array([zlib.crc32(id_array(ids, n).tobytes()) for ids, n in rows], pa.int64())
+            lengths = batch["length"].to_numpy()
+            ids = memoryview(id_array(b"".join(batch["ids"].to_pylist()), int(lengths.sum())).view(np.uint8))
+            ends = np.cumsum(lengths * 4).tolist()
+            sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), sums], [*(f.name for f in kept), "ids_crc32"])
 
     return pieces.mapInArrow(run, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "ids_crc32 long"]))

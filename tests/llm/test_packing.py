@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from voltframe.llm import packing
 
 SCHEMA = "doc_id long, source string, text string, row int, ids string"
-ODD = ["", None, " ", "It's 2029! <|endoftext|> ok", "Ünïcode ΟΔΟΣ İstanbul x", "a\x1cb …“.” don't", "word " * 30_000, "“. a“. 5. a5.. ... x'. x'?! ,b. é. ß?", "e\u0301. \u0301. x\u0301,"]
+ODD = ["", None, " ", "It's 2029! <|endoftext|> ok", "a<|EndOfText|>. b", "Ünïcode ΟΔΟΣ İstanbul x", "a\x1cb …“.” don't", "word " * 30_000, "“. a“. 5. a5.. ... x'. x'?! ,b. é. ß?", "e\u0301. \u0301. x\u0301,"]
 
 
 def original_ids(text: str | None) -> list[int]:

@@ -83,6 +83,7 @@ class WordEncoder:
         if self.by_word:
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
@@ -92,7 +93,12 @@ class WordEncoder:
         """Ids of each text, given in UTF-8, as little-endian numbers of type ``kind``."""
         if not self.by_word:
             return self._plain([text.decode("utf-8", "replace") for text in texts])
-        found = [text.lower().split() for text in texts]
+        lowered = [text.lower() for text in texts]
+        # Names of special tokens count only as they are written, so texts with one are encoded whole.
+        whole = [i for i, text in enumerate(lowered) if any(name in text for name in self.special)]
+        found = [text.split() for text in lowered]
+        for i in whole:
+            found[i] = []
         new: set[bytes] = set()
         for words in found:
             new.update(filterfalse(self.words.__contains__, words))
@@ -101,6 +107,8 @@ class WordEncoder:
         result = [b"".join(map(ids, words)) for words in found]
         while len(self.words) > self.MOST_WORDS:
             self.words.popitem()
+        for i, data in zip(whole, self._plain([texts[i].decode("utf-8", "replace") for i in whole])):
+            result[i] = data
         return result
 
     def _learn(self, words: set[bytes]) -> None:

@@ -9,7 +9,7 @@ from voltframe.functions.scalar import cyclic, weekday, year_scaled
 from voltframe.operators.series import fill_gaps, fill_timeline
 from voltframe.plans.prices import audit_spread_from, market_prices, value_at_offset
 from voltframe.session import cut_lineage, read_table, work_path
-from voltframe.sources import daily_feeds, weather
+from voltframe.sources import daily_feeds, published, weather
 from voltframe.sources.sinks import write_parquet
 from voltframe.sources.system import SYSTEM_KEYS, SYSTEM_MEASURES, latest_system, merge_system
 
@@ -164,6 +164,16 @@ def daily_driver_table(spark: SparkSession, root: str) -> DataFrame:
     return drivers_from(spark, root)
 
 
+def ingest_daily_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily driver table from a folder of downloaded carbon, gas price and gas storage files.
+
+    Also writes the trading days that carry more than one day-ahead gas product.
+    """
+    gas = published.gas_price_files(spark, folder)
+    write_parquet(daily_feeds.gas_day_ahead_conflicts(gas), f"{work_path(spark, 'daily_feed_files')}/gas_conflicts")
+    return daily_feeds.daily_drivers(published.carbon_files(spark, folder), gas, published.gas_storage_files(spark, folder))
+
+
 def parse_carbon_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Typed carbon futures quotes."""
     return daily_feeds.parse_carbon_quotes(read_table(spark, root, "carbon_quotes"))

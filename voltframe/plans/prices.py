@@ -21,7 +21,7 @@ from voltframe.functions.scalar import (
 )
 from voltframe.operators.series import fill_gaps, halo_blocks, running_sums, BLOCK
 from voltframe.session import cut_lineage, read_table, work_path
-from voltframe.sources import price_files
+from voltframe.sources import price_files, published
 from voltframe.sources.sinks import write_csv_by, write_parquet
 
 # Block length, in hours, for windows over one area's hourly series.
@@ -311,25 +311,37 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_file_lines")
 
 
-def ingest_price_files(spark: SparkSession, root: str) -> DataFrame:
-    """Parse raw price-file lines into typed hourly prices per area.
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """Typed hourly prices per area from raw price-file lines.
 
-    Writes the prices table partitioned by year, the rejected lines and the
-    per-file line counts with a closing-footer flag; returns the prices table.
+    Writes the prices table partitioned by year, the rejected lines, the per-file line
+    counts with a closing-footer flag, and the files without any accepted line.
     """
-    # The lines are routed, deduplicated and classified once; the three tables
+    # The lines are routed, deduplicated and classified once; the tables
     # below are derived from that one materialised pass.
-    keyed = cut_lineage(price_files.keyed_lines(_lines(spark, root)).drop("text"))
+    spark = lines.sparkSession
+    keyed = cut_lineage(price_files.keyed_lines(lines).drop("text"))
     parsed = price_files.parse_keyed(keyed)
     out = work_path(spark, "ingest_price_files")
     write_parquet(price_files.rejected_lines(parsed), f"{out}/rejects")
-    write_parquet(price_files.file_stats_keyed(keyed), f"{out}/file_stats")
+    stats = write_parquet(price_files.file_stats_keyed(keyed), f"{out}/file_stats")
+    write_parquet(stats.where("n_data_lines = n_rejected"), f"{out}/files_without_prices")
     prices = price_files.hourly_prices(parsed).withColumn("year", F.year("delivery_date"))
     return write_parquet(prices, f"{out}/prices", ["year"]).select(
         "area", "delivery_date", "hour", *price_files.PRICE_COLUMNS
     )
 
 
+def ingest_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parse raw price-file lines into typed hourly prices per area; see ``ingest_lines`` for what is written."""
+    return ingest_lines(_lines(spark, root))
+
+
+def ingest_price_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from a folder of downloaded price files."""
+    return ingest_lines(published.price_folder_lines(spark, folder))
+
+
 def hourly_market_prices(spark: SparkSession, root: str) -> DataFrame:
     """Prices on the 24-hour grid per area and day, filled, with the spread; written by year."""
     grid = market_prices(_lines(spark, root)).withColumn("year", F.year("delivery_date"))

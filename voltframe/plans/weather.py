@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltframe.session import read_table, work_path
-from voltframe.sources import weather
+from voltframe.sources import published, weather
 from voltframe.sources.sinks import write_parquet
 
 RECORD_FIELDS = ["valid_time", "latitude", "longitude", *weather.SITE_MEASURES]
@@ -57,6 +59,22 @@ def cells_near_sites(spark: SparkSession, root: str) -> DataFrame:
     return weather.cells_near_sites(_readings(spark, root), read_table(spark, root, "weather_sites"))
 
 
+def ingest_weather_folder(spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Site weather from a folder of monthly files, of the months from ``first`` to ``last`` or of all.
+
+    Also writes the months without any file, and the files that gave no row.
+    """
+    readings = published.weather_folder_readings(spark, folder, first, last)
+    out = work_path(spark, "weather_folder")
+    files = published.weather_files(spark, folder, first, last)
+    months = files.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    bounds = [F.lit(day).cast("date") if day else F.col(c) for day, c in ((first, "lo"), (last, "hi"))]
+    asked = months.select(F.explode(F.sequence(F.trunc(bounds[0], "month"), F.trunc(bounds[1], "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    write_parquet(asked.join(files, "month", "left_anti"), f"{out}/absent_months")
+    write_parquet(files.join(readings.select("source_file").distinct(), "source_file", "left_anti"), f"{out}/unreadable_files")
+    return weather.site_means(readings)
+
+
 def missing_weather_months(spark: SparkSession, root: str) -> DataFrame:
     """Site and month slots with no readings."""
     return weather.missing_months(_readings(spark, root), read_table(spark, root, "weather_sites"))

@@ -51,9 +51,16 @@ def test_pivot_weather_has_every_site_and_measure(spark, sf001):
     assert wide.count() == wide.select("valid_time").distinct().count()
 
 
-def test_audit_spread_lists_only_mismatches(spark, sf001):
-    rows = Fe.audit_spread(spark, sf001).collect()
-    assert all(not r.is_da_minus_id and not r.is_id_minus_da for r in rows)
+def test_system_table_takes_later_deliveries(spark, sf001, tmp_path, monkeypatch):
+    rows = spark.read.parquet(os.path.join(sf001, "system_hourly.parquet"))
+    paths = []
+    monkeypatch.setattr(Fe, "work_path", lambda _, name: paths.append(f"{tmp_path}/{name}_{len(paths)}") or paths[-1])
+    for number, part in enumerate(("hour(published_at) % 2 = 0", "hour(published_at) % 2 = 1 OR hour = 3")):
+        rows.where(part).write.parquet(f"{tmp_path}/{number}/system_hourly.parquet")
+    Fe.ingest_system_hourly(spark, f"{tmp_path}/0")
+    found = Fe.ingest_system_hourly(spark, f"{tmp_path}/1", paths[0])
+    whole = Fe.ingest_system_hourly(spark, sf001)
+    assert found.count() == whole.count() and found.exceptAll(whole).isEmpty()
 
 
 def test_asof_by_time_matches_brute_force(spark):

@@ -34,12 +34,13 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence
 
     ``order_col`` must be unique within a series.
     """
-    # Both frames grow row by row; one that ends at UNBOUNDED FOLLOWING would be aggregated anew for every row.
-    growing = (Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(*growing)
-    later = Window.partitionBy(*keys).orderBy(F.col(order_col).desc()).rowsBetween(*growing)
+    # After the last earlier value only gaps at the start are left, which all take the first value of the
+    # series. Both frames run over one sort.
+    series = Window.partitionBy(*keys).orderBy(order_col)
+    upto = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
-        {c: F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.last(c, ignorenulls=True).over(later)) for c in cols}
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(upto), F.first(c, ignorenulls=True).over(whole)) for c in cols}
     )
 
 

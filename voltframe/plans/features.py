@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.functions.scalar import cyclic, weekday, year_scaled
+from voltframe.functions.scalar import cyclic, market_timestamp, weekday, year_scaled
 from voltframe.operators.series import fill_gaps, fill_timeline
-from voltframe.plans.prices import audit_spread_from, market_prices, value_at_offset
-from voltframe.session import cut_lineage, read_table, work_path
-from voltframe.sources import daily_feeds, published, weather
+from voltframe.plans.prices import market_prices, value_at_offset
+from voltframe.session import read_table, work_path
+from voltframe.sources import daily_feeds, price_files, published, weather
 from voltframe.sources.sinks import write_parquet
 from voltframe.sources.system import SYSTEM_KEYS, SYSTEM_MEASURES, latest_system, merge_system
 
@@ -97,8 +97,15 @@ def asof_by_time(targets: DataFrame, target_ts: str, timed: DataFrame, time_col:
     return targets.join(lookup, F.col(target_ts).cast("timestamp") == F.col("_ts"), "left").drop("_ts")
 
 
-def with_site_weather(hours: DataFrame, site_table: DataFrame, sites: list[str]) -> DataFrame:
-    """Add ``valid_time`` and ``weather`` to hours with ``ts``.
+def market_hours(lines: DataFrame) -> DataFrame:
+    """``ts`` of every hour that the price table can hold, from the names of its files alone."""
+    days = price_files.route_files(lines.select("file_name")).select("file_date").distinct()
+    hours = days.select("file_date", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("hour"))
+    return hours.select(market_timestamp(F.col("file_date"), F.col("hour")).alias("ts"))
+
+
+def with_site_weather(hours: DataFrame, site_table: DataFrame, sites: list[str], times: DataFrame | None = None) -> DataFrame:
+    """Add ``valid_time`` and ``weather`` to hours with ``ts``; ``times`` may hold all of their ``ts``, if that is cheaper.
 
     ``valid_time`` is the latest observation time of any site that is not after ``ts``.
     ``weather`` holds the measures of each of ``sites`` at exactly that time, NULL where
@@ -106,11 +113,13 @@ def with_site_weather(hours: DataFrame, site_table: DataFrame, sites: list[str])
     """
     entry = F.struct("location_name", F.array(*weather.SITE_MEASURES))
     by_time = site_table.groupBy("valid_time").agg(F.map_from_entries(F.collect_list(entry)).alias("by_site"))
-    timed = by_time.withColumn("observed_at", F.col("valid_time"))
     none = F.array(*[F.lit(None).cast("double")] * len(weather.SITE_MEASURES))
     values = F.concat(*[F.coalesce(F.try_element_at("by_site", F.lit(s)), none) for s in sites])
-    joined = asof_by_time(hours, "ts", timed, "observed_at", times=hours.select("ts"))
-    return joined.withColumn("weather", values).drop("by_site")
+    # Put together once for each observation time, not for each hour and column.
+    timed = by_time.select("valid_time", F.col("valid_time").alias("observed_at"), values.alias("weather"))
+    joined = asof_by_time(hours, "ts", timed, "observed_at", times=hours.select("ts") if times is None else times)
+    missing = F.array_repeat(F.lit(None).cast("double"), len(sites) * len(weather.SITE_MEASURES))
+    return joined.withColumn("weather", F.coalesce("weather", missing))
 
 
 def correlations_from(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -197,50 +206,41 @@ def carbon_price_hourly(spark: SparkSession, root: str) -> DataFrame:
     return daily_feeds.asof_by_date(grid, "delivery_date", carbon, ["carbon_price"]).select(*SYSTEM_KEYS, "carbon_price")
 
 
-def ingest_system_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Latest publication per area and market hour, with its version count; written as the system table.
+def ingest_system_hourly(spark: SparkSession, root: str, earlier: str | None = None) -> DataFrame:
+    """Latest publication per area and market hour, with its version count; written as the system table by month.
 
-    Later deliveries are merged with ``merge_system`` and written over the
-    affected month partitions only.
+    ``earlier`` may name the folder of a system table that this job wrote before: new
+    publications are merged into its rows, and the table is written anew beside it.
     """
-    latest = latest_system(read_table(spark, root, "system_hourly")).withColumn(
-        "month", F.date_format("delivery_date", "yyyy-MM")
-    )
-    out = work_path(spark, "system_table")
-    table = write_parquet(latest, out, ["month"])
+    rows = read_table(spark, root, "system_hourly")
+    latest = merge_system(spark.read.parquet(earlier), rows) if earlier else latest_system(rows)
+    table = write_parquet(latest.withColumn("month", F.date_format("delivery_date", "yyyy-MM")), work_path(spark, "system_table"), ["month"])
     return table.select(*SYSTEM_KEYS, *SYSTEM_MEASURES, F.col("published_at").cast("timestamp_ntz").alias("published_at"), "n_versions")
 
 
-def upsert_system_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
-    """Merge newly published system rows into the table at ``table_path``, rewriting only touched months."""
-
-    touched = incoming.select(F.date_format("delivery_date", "yyyy-MM").alias("month")).distinct()
-    existing = spark.read.parquet(table_path).join(touched, "month", "left_semi").drop("month")
-    merged = cut_lineage(merge_system(existing, incoming).withColumn("month", F.date_format("delivery_date", "yyyy-MM")))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
 def fill_system_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Latest system data per hour with gaps filled forward, then backward, in time."""
     return filled_system(read_table(spark, root, "system_hourly"))
 
 
+def wide_site_weather(joined: DataFrame, names: list[str]) -> DataFrame:
+    """The rows of ``with_site_weather`` with one column for each site and measure."""
+    return joined.select("*", *[F.get("weather", F.lit(i)).alias(n) for i, n in enumerate(names)])
+
+
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The hourly feature table per area, written partitioned by area with site weather attached.
 
     The written table also carries wide site weather (``{site}_{measure}``)
     from the latest observation time not after each hour's timestamp.
     """
-    grid = market_prices(read_table(spark, root, "price_file_lines"))
-    feats = feature_table(grid, read_table(spark, root, "system_hourly"), drivers_from(spark, root))
-    sites = [r.name for r in read_table(spark, root, "weather_sites").select("name").orderBy("name").collect()]
-    site_tbl = weather.site_means(read_table(spark, root, "weather_readings"))
-    wide = weather.wide_weather(site_tbl, sites, name_of=lambda s, m: f"w_{weather.site_slug(s)}_{m}")
-    with_weather = asof_by_time(feats, "ts", wide, "valid_time", times=grid.select("ts"))
-    out = work_path(spark, "feature_table")
-    # One task writes all of an area, so that it has few files.
-    table = write_parquet(with_weather.repartition("area"), out, ["area"])
+    lines = read_table(spark, root, "price_file_lines")
+    feats = feature_table(market_prices(lines), read_table(spark, root, "system_hourly"), drivers_from(spark, root))
+    sites, names = site_columns(spark, root)
+    joined = with_site_weather(feats, weather.site_means(read_table(spark, root, "weather_readings")), sites, market_hours(lines))
+    with_weather = wide_site_weather(joined, names).drop("valid_time", "weather")
+    # One task writes a year of an area, so that it has few files.
+    table = write_parquet(with_weather.repartition("area", F.year("delivery_date")), work_path(spark, "feature_table"), ["area"])
     return table.select(*FEATURE_COLUMNS)
 
 
@@ -255,8 +255,7 @@ def weather_feature_join(spark: SparkSession, root: str) -> DataFrame:
     sites, names = site_columns(spark, root)
     hours = market_prices(read_table(spark, root, "price_file_lines")).select(*SYSTEM_KEYS, "ts")
     joined = with_site_weather(hours, weather.site_means(read_table(spark, root, "weather_readings")), sites)
-    wide = joined.select("*", *[F.get("weather", F.lit(i)).alias(n) for i, n in enumerate(names)])
-    table = write_parquet(wide, work_path(spark, "weather_features"))
+    table = write_parquet(wide_site_weather(joined, names), work_path(spark, "weather_features"))
     stamps = [F.col(c).cast("timestamp_ntz").alias(c) for c in ("ts", "valid_time")]
     return table.select(*SYSTEM_KEYS, *stamps, "weather")
 
@@ -275,8 +274,3 @@ def driver_correlations(spark: SparkSession, root: str) -> DataFrame:
 def series_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Whether each area has enough clean, gapless history for lookback 168 and horizon 24 samples."""
     return readiness_from(features_from(spark, root))
-
-
-def audit_spread(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows whose stored spread equals neither DA - ID nor ID - DA."""
-    return audit_spread_from(features_from(spark, root))

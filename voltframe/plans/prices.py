@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.scalar import (
@@ -277,15 +277,39 @@ def log_price_transforms_from(grid: DataFrame) -> DataFrame:
     )
 
 
-def audit_spread_from(table: DataFrame) -> DataFrame:
-    """Rows whose stored spread equals neither DA - ID nor ID - DA (rows with NULLs included)."""
-    da, avg, s = F.col("da_es"), F.col("id_avg_es"), F.col("spread")
-    is_da_minus_id = F.coalesce(s == da - avg, F.lit(False))
-    is_id_minus_da = F.coalesce(s == avg - da, F.lit(False))
-    return table.select(
-        "area", "delivery_date", "hour", "da_es", "id_avg_es", "spread",
-        is_da_minus_id.alias("is_da_minus_id"), is_id_minus_da.alias("is_id_minus_da"),
-    ).where(~F.col("is_da_minus_id") & ~F.col("is_id_minus_da"))
+def sign_rules() -> dict[str, Column]:
+    """Whether a stored spread is the day-ahead minus the intraday price, or the other way round."""
+    spread, da, intraday = (F.col(c) for c in ("spread", "da_es", "id_avg_es"))
+    return {"n_da_id": F.coalesce(spread == da - intraday, F.lit(False)), "n_id_da": F.coalesce(spread == intraday - da, F.lit(False))}
+
+
+def audit_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """Per area of a stored hourly price table: spreads by sign rule, and wrong, missing and repeated rows.
+
+    Also writes the rows whose spread matches neither rule, missing values included.
+    """
+    table = spark.read.parquet(path)
+    rules = sign_rules()
+    neither = ~(rules["n_da_id"] | rules["n_id_da"])
+    write_parquet(table.where(neither), work_path(spark, "wrong_spreads"))
+    null = F.col("spread").isNull() | F.col("da_es").isNull() | F.col("id_avg_es").isNull()
+    # An area has at most 25 hours a day, so its distinct hours are few.
+    hours = F.count_distinct("t")
+    return table.groupBy("area").agg(
+        F.count("*").alias("n_rows"),
+        *[F.count_if(rule).alias(name) for name, rule in rules.items()],
+        F.count_if(neither).alias("n_neither"),
+        F.count_if(null).alias("n_null"),
+        (F.max("t") - F.min("t") + 1 - hours).alias("n_missing"),
+        (F.count("*") - hours).alias("n_repeated"),
+    )
+
+
+def audit_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a stored hourly price table whose spread follows neither sign rule, missing values included."""
+    rules = sign_rules()
+    table = spark.read.parquet(path).where(~(rules["n_da_id"] | rules["n_id_da"]))
+    return table.select("area", "delivery_date", "hour", "da_es", "id_avg_es", "spread")
 
 
 def missing_price_files_from(lines: DataFrame) -> DataFrame:

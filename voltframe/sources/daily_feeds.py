@@ -102,14 +102,17 @@ def asof_by_date(targets: DataFrame, target_date: str, daily: DataFrame, value_c
     """For each target row, each daily value from the latest date on or before
     ``target_date`` where that value is non-null (NULL if there is none).
 
-    The carry is computed on a calendar table (distinct target dates plus
-    daily dates), whose size is the number of days covered; that table is then
-    broadcast onto the targets. Its single ordered window sees one row per day.
+    The carry is computed on a calendar from the first to the last daily row, so the
+    targets are read only once. Its size is the number of days covered: it is
+    broadcast onto the targets, and its single ordered window sees one row per day.
     """
-    days = targets.select(F.col(target_date).alias("date")).distinct()
-    calendar = days.unionByName(daily.select("date")).distinct().join(daily, "date", "left")
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return targets.withColumns({c: F.lit(None).cast(daily.schema[c].dataType) for c in value_cols})
+    calendar = daily.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")).join(daily, "date", "left")
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = calendar.select(
         F.col("date").alias("_asof_date"), *[F.last(c, ignorenulls=True).over(w).alias(c) for c in value_cols]
     )
-    return targets.join(F.broadcast(carried), F.col(target_date) == F.col("_asof_date"), "left").drop("_asof_date")
+    # Later days keep the values of the last one.
+    return targets.join(F.broadcast(carried), F.least(F.col(target_date), F.lit(last)) == F.col("_asof_date"), "left").drop("_asof_date")

@@ -18,9 +18,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from voltframe.session import read_table
 FEWEST_CONTEXTS, MOST_CONTEXTS, CONTEXT_TOKENS = 1 << 12, 1 << 16, 1 << 4
 SWEEPS, KEPT = 4, 2
 #: Tokens that one bucket should hold.
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 500_000
 #: Documents packed at once, whose positions must fit 15 bits, and characters of all their texts but the first.
 BATCH_ROWS, BATCH_CHARS = 4_096, 2_000_000
 #: A word with this share of the tokens is dealt by context as well; there are at most as many as its inverse.
@@ -164,6 +166,10 @@ class Bucket:
 SUMS = np.dtype([("unknown", np.uint32), ("base", np.float64), ("score", np.float64)])
 
 
+#: What buckets hand on to put documents together.
+PARTIAL = pa.schema([("batch", pa.int64()), ("ids", pa.binary()), ("docs", pa.binary()), ("sums", pa.binary())])
+
+
 def split_arrays(data: bytes, length: int, *kinds) -> list[np.ndarray]:
     """Arrays of one length and different types that stand one after the other."""
     out, at = [], 0
@@ -261,20 +267,27 @@ def gathered(tokens: DataFrame, frequent: np.ndarray) -> DataFrame:
 COLUMNS = ["bucket", "pairs", "frequent", "context", "counts", "occurs", "doc", "place", "batches"]
 
 
+def bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    """One row after the other, with its arrays left where Arrow has them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            values = {name: batch[name][i] for name in batch.schema.names}
+            yield SimpleNamespace(**{n: v.as_py() if n == "bucket" else v.as_buffer() for n, v in values.items()})
+
+
 def summed(state: DataFrame, values) -> np.ndarray:
     """Sum of the fixed-size arrays that ``values`` gives for each bucket, added up per task first."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            for row in batch.itertuples():
-                found = values(Bucket.of(row))
-                total = found if total is None else total + found
+        for row in bucket_rows(batches):
+            found = values(Bucket.of(row))
+            total = found if total is None else total + found
         if total is not None:
             at = np.flatnonzero(total)
-            yield pd.DataFrame({"at": at, "value": total[at]})
+            yield pa.RecordBatch.from_pydict({"at": at, "value": total[at].astype(float)})
 
-    rows = state.select(*COLUMNS[:5]).where("bucket >= 0").mapInPandas(run, "at long, value double")
+    rows = state.select(*COLUMNS[:5]).where("bucket >= 0").mapInArrow(run, "at long, value double")
     found = rows.groupBy("at").agg(F.sum("value").alias("value")).collect()
     out = np.zeros(max((r["at"] for r in found), default=0) + 1)
     for r in found:
@@ -353,38 +366,38 @@ def score_texts(docs: DataFrame) -> DataFrame:
         seats = draw_tables(customers.astype(np.int64), pull, corpus.parent_discount, np.random.default_rng([sweep]))
         history.append(Totals(tables, parent_tables + seats.sum(), customers, seats))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                numbers = np.frombuffer(row.batches, np.int64)
-                if row.bucket < 0:
-                    yield pd.DataFrame({"batch": numbers, "ids": [row.doc], "docs": [b""], "sums": [b""]})
-                    continue
-                bucket = Bucket.of(row)
-                chance = np.zeros(len(bucket.count))
-                for sweep, (tables, *seats) in enumerate(bucket.sweeps(corpus, history[:-1])):
-                    if sweep > SWEEPS - KEPT:
-                        totals = history[sweep]
-                        parent = np.repeat(bucket.parent(corpus, totals, *bucket.seats(totals, *seats)), bucket.pairs)
-                        rest = (STRENGTH + corpus.discount * totals.tables[bucket.context]) * parent
-                        chance += (bucket.count - corpus.discount * tables + rest) / (STRENGTH + corpus.customers[bucket.context])
-                counts = bucket.by_word(bucket.count)
-                often = bucket.frequent >= 0
-                counts[often] = corpus.frequent_counts[bucket.frequent[often]]
-                base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1)))
-                occurs = np.frombuffer(row.occurs, np.uint32)
-                place, doc = np.frombuffer(row.place, np.uint32), np.frombuffer(row.doc, np.uint16)
-                key, at = np.unique(place.astype(np.int64) << 16 | doc, return_inverse=True)
-                sums = np.empty(len(key), SUMS)
-                # One value at a time, as each is as long as the bucket has tokens.
-                values = np.repeat(counts == 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT)
-                for name, value in zip(SUMS.names, values):
-                    sums[name] = np.bincount(at, weights=np.repeat(value, occurs))
-                del at
-                cuts = np.searchsorted(key >> 16, np.arange(len(numbers) + 1))
-                docs_of = (key & 0xFFFF).astype(np.uint16)
-                parts = [(docs_of[i:j].tobytes(), b"".join(sums[n][i:j].tobytes() for n in SUMS.names)) for i, j in zip(cuts, cuts[1:])]
-                yield pd.DataFrame({"batch": numbers, "ids": b"", "docs": [a for a, _ in parts], "sums": [b for _, b in parts]})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in bucket_rows(batches):
+            numbers = np.frombuffer(row.batches, np.int64)
+            if row.bucket < 0:
+                yield pa.RecordBatch.from_pydict({"batch": numbers, "ids": [row.doc.to_pybytes()], "docs": [b""], "sums": [b""]}, PARTIAL)
+                continue
+            bucket = Bucket.of(row)
+            chance = np.zeros(len(bucket.count))
+            for sweep, (tables, *seats) in enumerate(bucket.sweeps(corpus, history[:-1])):
+                if sweep > SWEEPS - KEPT:
+                    totals = history[sweep]
+                    parent = np.repeat(bucket.parent(corpus, totals, *bucket.seats(totals, *seats)), bucket.pairs)
+                    rest = (STRENGTH + corpus.discount * totals.tables[bucket.context]) * parent
+                    chance += (bucket.count - corpus.discount * tables + rest) / (STRENGTH + corpus.customers[bucket.context])
+            counts = bucket.by_word(bucket.count)
+            often = bucket.frequent >= 0
+            counts[often] = corpus.frequent_counts[bucket.frequent[often]]
+            base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1)))
+            occurs = np.frombuffer(row.occurs, np.uint32)
+            place, doc = np.frombuffer(row.place, np.uint32), np.frombuffer(row.doc, np.uint16)
+            key, at = np.unique(place.astype(np.int64) << 16 | doc, return_inverse=True)
+            sums = np.empty(len(key), SUMS)
+            # One value at a time, as each is as long as the bucket has tokens.
+            values = np.repeat(counts == 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT)
+            for name, value in zip(SUMS.names, values):
+                sums[name] = np.bincount(at, weights=np.repeat(value, occurs))
+            del at
+            cuts = np.searchsorted(key >> 16, np.arange(len(numbers) + 1))
+            docs_of = (key & 0xFFFF).astype(np.uint16)
+            parts = [(docs_of[i:j].tobytes(), b"".join(sums[n][i:j].tobytes() for n in SUMS.names)) for i, j in zip(cuts, cuts[1:])]
+            found = {"batch": numbers, "ids": [b""] * len(parts), "docs": [a for a, _ in parts], "sums": [b for _, b in parts]}
+            yield pa.RecordBatch.from_pydict(found, PARTIAL)
 
     def assemble(rows: pd.DataFrame) -> pd.DataFrame:
         ids = next(x for x in rows["ids"] if x)
@@ -400,7 +413,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         n_known = size - sums[:, 0].astype(int)
         return out.assign(n_tokens=size, n_known=n_known, train_tokens=corpus.tokens, base_score=sums[:, 1], score=sums[:, 2])
 
-    partial = state.mapInPandas(score, "batch long, ids binary, docs binary, sums binary")
+    partial = state.mapInArrow(score, "batch long, ids binary, docs binary, sums binary")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return partial.groupBy("batch").applyInPandas(assemble, schema)
 

@@ -3,8 +3,8 @@
 Submissions are keyed by model, area, target (DA, ID or Diff), delivery day,
 step (hour ``step + 1``) and quantile (NULL for point and Gaussian rows); the
 latest issued submission of a key is valid. Scores group by model, area and
-target; none collects a group's rows into one task: running totals and
-positions along a group's hours are computed in blocks with a carry.
+target. Running totals and positions are windows along a group's hours, whose
+number the calendar bounds.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.scalar import shifted_log, signed_log
 from voltframe.operators import linear, pca
 from voltframe.operators.series import fill_gaps, fill_timeline, running_sums
-from voltframe.plans import forecasting as FC
+from voltframe.plans import daily_normal, forecasting as FC
 from voltframe.plans import samples as S
 from voltframe.plans.features import features_from
 from voltframe.sources import weather
@@ -199,8 +199,8 @@ def test_quantile_forecast_coverage_and_pinball(feats):
 
 
 def test_gaussian_forecast_beats_day_before_baseline(feats):
-    g = FC.gaussian_forecasts(feats)
-    assert g.agg(F.min("scale")).first()[0] >= FC.MIN_SCALE
+    g = daily_normal.normal_forecasts(feats)
+    assert g.agg(F.min("scale")).first()[0] >= daily_normal.MIN_SCALE
     nll = g.agg(F.avg(0.5 * (F.log(F.lit(2 * math.pi)) + F.log(F.col("scale") ** 2)
                              + (F.col("y") - F.col("mean")) ** 2 / F.col("scale") ** 2))).first()[0]
     # baseline: the same hour a day earlier, one constant scale per target fitted on training days

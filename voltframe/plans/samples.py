@@ -222,6 +222,13 @@ def chronological_split_from(samples: DataFrame, shares: tuple[float, float] = S
     return p.select("area", "origin", split.alias("split"))
 
 
+def with_origin_split(features: DataFrame) -> DataFrame:
+    """Add ``split`` to the hours: that of the sample whose origin an hour is, NULL where it has no full lookback and horizon."""
+    around = Window.partitionBy("area").orderBy("t").rangeBetween(-LOOKBACK, HORIZON - 1)
+    complete = features.select("area", F.col("t").alias("origin"), F.count("*").over(around).alias("_n")).where(F.col("_n") == LOOKBACK + HORIZON)
+    return features.join(chronological_split_from(complete).withColumnRenamed("origin", "t"), ["area", "t"], "left")
+
+
 def random_day_split_from(days: DataFrame, seed: int = RANDOM_SPLIT_SEED, train_share: float = RANDOM_TRAIN_SHARE) -> DataFrame:
     """Exactly floor(train_share * n) days per area train, chosen by a hash of the seed and the day."""
     ranked = days.select("area", "delivery_date").withColumn(
@@ -256,9 +263,14 @@ def minmax_apply(rows: DataFrame, params: DataFrame, cols: list[str] = SCALED_CO
     return j.select("area", "delivery_date", "hour", *out)
 
 
+def value_range(lo: Column, hi: Column) -> Column:
+    """hi - lo, or 1 where both are equal, so that one can divide by it."""
+    return F.when(hi == lo, F.lit(1.0)).otherwise(hi - lo)
+
+
 def minmax_restore(scaled: Column, lo: Column, hi: Column) -> Column:
-    """Undo ``minmax_apply``: scaled * (hi - lo) + lo."""
-    return scaled * (hi - lo) + lo
+    """Undo min-max scaling: scaled * (hi - lo) + lo, a range of zero counting as 1."""
+    return scaled * value_range(lo, hi) + lo
 
 
 # ---------------------------------------------------------------- jobs

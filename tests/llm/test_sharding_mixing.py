@@ -36,6 +36,12 @@ def test_shards_hold_the_same_mixture(spark):
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in got) == want
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    many = [(i, "word", f"s{i}" if i < 800 else "large", None, None) for i in range(4_000)]
+    got = assign_shards(spark.createDataFrame(many, SCHEMA), 8).where("source != 'large'").groupBy("shard").count().collect()
+    assert len(got) == 8 and all(60 <= r["count"] <= 140 for r in got)
+
+
 def water_fill(sizes, weights, epochs):
     target, held = {}, set()
     while True:

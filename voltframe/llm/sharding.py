@@ -1,9 +1,10 @@
 """Proportional stratified interleaving: every shard holds the same mixture of sources.
 
 Rows of a source are shuffled by a seeded hash and ranked. A row's fractional rank,
-(rank + 1/2) / rows of its source, spreads each source evenly over the interval from
-0 to 1. Sorting all rows by it interleaves the sources in proportion, so that equal
-cuts give shards with the same mixture and with row counts at most one apart.
+(rank + offset) / rows of its source, spreads each source evenly over the interval from
+0 to 1. The offset is a seeded fraction of the source's own, so that many sources of a
+few rows spread as well. Sorting all rows by it interleaves the sources in proportion, so
+that equal cuts give shards with the same mixture and with row counts at most one apart.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from voltframe.llm.ordering import BUCKETS, hash_bucket, total_before
 from voltframe.session import read_table
 
 N_SHARDS = 8
+#: Number of different offsets of sources.
+OFFSETS = 1 << 20
 
 
 def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 17) -> DataFrame:
@@ -46,7 +49,8 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 17) ->
         rows.withColumn("bucket", hash_bucket("key")), ["stratum"], "bucket", ["key", "doc_id", "size"], F.lit(1), "rank"
     )
     sizes = rows.groupBy("stratum").agg(F.count("*").alias("rows"))
-    fraction = (F.col("rank") + 0.5) / F.col("rows")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(OFFSETS)) / OFFSETS
+    fraction = (F.col("rank") + offset) / F.col("rows")
     mixed = ranked.join(sizes, "stratum").withColumn("fraction", fraction)
     mixed = mixed.withColumns({"bucket": F.floor(F.col("fraction") * BUCKETS).cast("int"), "all": F.lit(0)})
     placed = total_before(mixed, ["all"], "bucket", ["fraction", "key", "doc_id", "stratum"], F.lit(1), "position")

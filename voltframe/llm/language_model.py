@@ -124,7 +124,7 @@ class Bucket:
     @classmethod
     def of(cls, row) -> Bucket:
         read = np.frombuffer
-        pairs, count = read(row.pairs, np.uint32).astype(np.int64), read(row.counts, np.uint32).astype(np.int64)
+        pairs, count = (from_planes(x, np.uint32).astype(np.int64) for x in (row.pairs, row.counts))
         return cls(row.bucket, pairs, read(row.frequent, np.int16), read(row.context, np.uint16), count)
 
     def by_word(self, values: np.ndarray) -> np.ndarray:
@@ -162,12 +162,27 @@ class Bucket:
             yield tables, customers, parent_tables
 
 
-#: What a bucket adds to a document: unknown tokens and the two scores.
-SUMS = np.dtype([("unknown", np.uint32), ("base", np.float64), ("score", np.float64)])
+#: Scores are handed on as whole numbers of this fraction, which keeps 9 digits after the point, in 5 bytes.
+UNITS, SMALL_BITS = 1 << 33, 40
+#: What a bucket adds to a document: unknown tokens and the two scores, with their signs turned. Highest bytes stand apart.
+SMALL = np.dtype([("doc", np.uint8), ("unknown", np.uint8), ("base", np.uint32), ("score", np.uint32),
+                  ("doc_high", np.uint8), ("base_high", np.uint8), ("score_high", np.uint8)])
+#: The same where a number is too large for that, as in long documents.
+LARGE = np.dtype([("doc", np.uint16), ("unknown", np.uint32), ("base", np.float64), ("score", np.float64)])
 
 
 #: What buckets hand on to put documents together.
-PARTIAL = pa.schema([("batch", pa.int64()), ("ids", pa.binary()), ("docs", pa.binary()), ("sums", pa.binary())])
+PARTIAL = pa.schema([("batch", pa.int64()), ("ids", pa.binary()), ("small", pa.binary()), ("large", pa.binary())])
+
+
+def planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones: the upper bytes of small numbers compress to almost nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind) -> np.ndarray:
+    whole = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(whole.T).view(kind).ravel()
 
 
 def split_arrays(data: bytes, length: int, *kinds) -> list[np.ndarray]:
@@ -179,6 +194,20 @@ def split_arrays(data: bytes, length: int, *kinds) -> list[np.ndarray]:
     return out
 
 
+def sums_by_batch(key: np.ndarray, batches: int, unknown: np.ndarray, base: np.ndarray, score: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Small and large sums of each batch; ``key`` has batch and document of each sum, in order."""
+    doc = (key & 0xFFFF).astype(np.uint16)
+    whole = [np.rint(-x * UNITS).astype(np.int64) for x in (base, score)]
+    fits = (unknown < 1 << 8) & np.all([(x >= 0) & (x < 1 << SMALL_BITS) for x in whole], axis=0)
+    small = doc & 0xFF, unknown, *(x & 0xFFFFFFFF for x in whole), doc >> 8, *(x >> 32 for x in whole)
+    found = []
+    for kind, rows, values in ((SMALL, fits, small), (LARGE, ~fits, (doc, unknown, base, score))):
+        arrays = [v[rows].astype(kind[name]) for name, v in zip(kind.names, values)]
+        cuts = np.searchsorted(key[rows] >> 16, np.arange(batches + 1))
+        found.append([b"".join(a[i:j].tobytes() for a in arrays) for i, j in zip(cuts, cuts[1:])])
+    return found[0], found[1]
+
+
 def parent_pull(corpus: Corpus, totals: Totals, words: int) -> np.ndarray:
     return np.full(words, (STRENGTH + corpus.parent_discount * totals.parent_tables) / (corpus.words + 1))
 
@@ -221,7 +250,7 @@ def packed_tokens(docs: DataFrame, buckets: int, contexts: int, frequent: np.nda
                 for b, (i, j) in enumerate(zip(cuts, cuts[1:])):
                     if i < j:
                         words, runs = np.unique(word[i:j], return_counts=True)
-                        blobs = words.tobytes(), runs.astype(np.uint32).tobytes(), context[i:j].tobytes(), doc[i:j].tobytes()
+                        blobs = planes(words), planes(runs.astype(np.uint32)), context[i:j].tobytes(), doc[i:j].tobytes()
                         out.append((b, number, *blobs))
                 ids = batch["doc_id"]
                 known = ids.notna().to_numpy()
@@ -243,8 +272,9 @@ def gathered(tokens: DataFrame, frequent: np.ndarray) -> DataFrame:
             return pd.DataFrame([(bucket, b"", b"", b"", b"", b"", r.words + r.runs + r.context + r.doc, b"", np.int64(r.batch).tobytes())], columns=COLUMNS)
         rows = rows.sort_values("batch")
         read = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name]]
+        unpacked = lambda name, kind: [from_planes(x, kind) for x in rows[name]]
         sizes = [len(x) // 2 for x in rows["doc"]]
-        word = np.concatenate([np.repeat(w, n) for w, n in zip(read("words", np.uint64), read("runs", np.uint32))])
+        word = np.concatenate([np.repeat(w, n) for w, n in zip(unpacked("words", np.uint64), unpacked("runs", np.uint32))])
         context, doc = np.concatenate(read("context", np.uint16)), np.concatenate(read("doc", np.uint16))
         order = np.lexsort((context, word))
         word, context, doc = word[order], context[order], doc[order]
@@ -257,8 +287,9 @@ def gathered(tokens: DataFrame, frequent: np.ndarray) -> DataFrame:
         at = np.searchsorted(frequent, words) if len(frequent) else np.zeros(len(words), int)
         shared = frequent[np.minimum(at, len(frequent) - 1)] == words if len(frequent) else np.zeros(len(words), bool)
         occurs = np.diff(np.append(first, len(doc))).astype(np.uint32)
-        arrays = pairs, np.where(shared, at, -1).astype(np.int16), context[first], count.astype(np.uint32), occurs, doc & ~TRAIN, place
-        return pd.DataFrame([(bucket, *[a.tobytes() for a in arrays], rows["batch"].to_numpy().tobytes())], columns=COLUMNS)
+        marks = np.where(shared, at, -1).astype(np.int16)
+        arrays = planes(pairs), marks.tobytes(), context[first].tobytes(), planes(count.astype(np.uint32)), planes(occurs), (doc & ~TRAIN).tobytes(), planes(place)
+        return pd.DataFrame([(bucket, *arrays, rows["batch"].to_numpy().tobytes())], columns=COLUMNS)
 
     blobs = ", ".join(f"{c} binary" for c in COLUMNS[1:])
     return tokens.groupBy("bucket").applyInPandas(gather, f"bucket long, {blobs}")
@@ -370,7 +401,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for row in bucket_rows(batches):
             numbers = np.frombuffer(row.batches, np.int64)
             if row.bucket < 0:
-                yield pa.RecordBatch.from_pydict({"batch": numbers, "ids": [row.doc.to_pybytes()], "docs": [b""], "sums": [b""]}, PARTIAL)
+                yield pa.RecordBatch.from_pydict({"batch": numbers, "ids": [row.doc.to_pybytes()], "small": [b""], "large": [b""]}, PARTIAL)
                 continue
             bucket = Bucket.of(row)
             chance = np.zeros(len(bucket.count))
@@ -384,36 +415,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
             often = bucket.frequent >= 0
             counts[often] = corpus.frequent_counts[bucket.frequent[often]]
             base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1)))
-            occurs = np.frombuffer(row.occurs, np.uint32)
-            place, doc = np.frombuffer(row.place, np.uint32), np.frombuffer(row.doc, np.uint16)
-            key, at = np.unique(place.astype(np.int64) << 16 | doc, return_inverse=True)
-            sums = np.empty(len(key), SUMS)
+            occurs, place = from_planes(row.occurs, np.uint32), from_planes(row.place, np.uint32)
+            key, at = np.unique(place.astype(np.int64) << 16 | np.frombuffer(row.doc, np.uint16), return_inverse=True)
             # One value at a time, as each is as long as the bucket has tokens.
             values = np.repeat(counts == 0, bucket.pairs), np.repeat(base, bucket.pairs), np.log10(chance / KEPT)
-            for name, value in zip(SUMS.names, values):
-                sums[name] = np.bincount(at, weights=np.repeat(value, occurs))
+            sums = [np.bincount(at, weights=np.repeat(value, occurs)) for value in values]
             del at
-            cuts = np.searchsorted(key >> 16, np.arange(len(numbers) + 1))
-            docs_of = (key & 0xFFFF).astype(np.uint16)
-            parts = [(docs_of[i:j].tobytes(), b"".join(sums[n][i:j].tobytes() for n in SUMS.names)) for i, j in zip(cuts, cuts[1:])]
-            found = {"batch": numbers, "ids": [b""] * len(parts), "docs": [a for a, _ in parts], "sums": [b for _, b in parts]}
-            yield pa.RecordBatch.from_pydict(found, PARTIAL)
+            small, large = sums_by_batch(key, len(numbers), *sums)
+            yield pa.RecordBatch.from_pydict({"batch": numbers, "ids": [b""] * len(numbers), "small": small, "large": large}, PARTIAL)
 
     def assemble(rows: pd.DataFrame) -> pd.DataFrame:
         ids = next(x for x in rows["ids"] if x)
         n = len(ids) // 19
         doc_id, known, mark, size = split_arrays(ids, n, np.int64, bool, np.uint16, np.int64)
-        sums = np.zeros((n, 3))
-        for docs_of, part in sorted(zip(rows["docs"], rows["sums"])):
-            at = np.frombuffer(docs_of, np.uint16)
-            for i, value in enumerate(split_arrays(part, len(at), *[SUMS[name] for name in SUMS.names])):
+        whole, sums = np.zeros((n, 3), np.int64), np.zeros((n, 3))
+        for part in rows["small"]:
+            arrays = split_arrays(part, len(part) // SMALL.itemsize, *[SMALL[name] for name in SMALL.names])
+            doc, unknown, base, score, doc_high, base_high, score_high = (a.astype(np.int64) for a in arrays)
+            whole[doc | doc_high << 8] += np.column_stack([unknown, base | base_high << 32, score | score_high << 32])
+        # Sums of fractions depend on their order.
+        for part in sorted(filter(None, rows["large"])):
+            at, *values = split_arrays(part, len(part) // LARGE.itemsize, *[LARGE[name] for name in LARGE.names])
+            for i, value in enumerate(values):
                 sums[at, i] += value
+        sums += whole / (1, -UNITS, -UNITS)
         out = pd.DataFrame({"doc_id": pd.array(doc_id, dtype="Int64"), "held_out": mark < TRAIN})
         out.loc[~known, "doc_id"] = pd.NA
-        n_known = size - sums[:, 0].astype(int)
+        n_known = size - np.rint(sums[:, 0]).astype(int)
         return out.assign(n_tokens=size, n_known=n_known, train_tokens=corpus.tokens, base_score=sums[:, 1], score=sums[:, 2])
 
-    partial = state.mapInArrow(score, "batch long, ids binary, docs binary, sums binary")
+    partial = state.mapInArrow(score, "batch long, ids binary, small binary, large binary")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return partial.groupBy("batch").applyInPandas(assemble, schema)
 

@@ -16,6 +16,7 @@ from voltframe.plans import daily_normal, forecasting as FC
 from voltframe.plans import samples as S
 from voltframe.plans.features import features_from
 from voltframe.sources import weather
+from tests.plans import operators
 
 BASE_T = 24 * 20000
 
@@ -216,6 +217,17 @@ def test_gaussian_forecast_beats_day_before_baseline(feats):
     assert nll < base
 
 
+def test_only_hourly_rows_are_shuffled(feats):
+    samples = FC._design(feats, "spread", FC.POINT_FEATURES)
+    prepared, _ = S.prepare_samples_from(feats)
+    for df, widest in ((samples, "Generate"), (prepared, "Window")):
+        after = operators(df)
+        after = after[: after.index(widest)]
+        assert not [name for name in after if "Exchange" in name or "Join" in name], after
+    # All samples go into a fit, so it sums them where they are.
+    assert not [name for name in operators(linear.fit(samples, FC.KEYS, ["last"], "y")) if "Join" in name]
+
+
 def test_select_model_chooses_lowest_validation_loss(spark, sf0001):
     from voltframe.plans.forecasting import RIDGE_GRID, select_model
 

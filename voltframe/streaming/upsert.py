@@ -36,7 +36,8 @@ def logged_rows(spark: SparkSession, path: str, schema: str, part_col: str, touc
     """Rows of all batches in the touched partitions (none if nothing has been logged yet)."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch").join(touched, part_col, "left_semi")
+    # A shuffle by the few partitions would leave the rows of each to one task.
+    return spark.read.schema(schema).parquet(path).drop("batch").join(F.broadcast(touched), part_col, "left_semi")
 
 
 def overwrite_partitions(df: DataFrame, path: str, part_col: str, touched: DataFrame) -> None:

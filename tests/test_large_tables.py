@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from voltframe.plans import forecasting
 from voltframe.plans.features import asof_by_time
 from voltframe.sources import price_files
 from voltframe.streaming.upsert import logged_rows
@@ -31,6 +32,13 @@ def test_price_lines_are_sorted_once(spark):
     assert operators(price_files.latest_download_lines(lines)).count("Sort") == 1
 
 
+def test_forecast_samples_and_their_fit_take_one_shuffle(spark):
+    hours = spark.range(200).select(F.lit("A").alias("area"), F.col("id").alias("t"), *[
+        F.rand(i).alias(c) for i, c in enumerate(["da_es", "id_avg_es", "spread", "demand"])])
+    samples = forecasting._design(hours, "spread", forecasting.POINT_FEATURES)
+    assert operators(forecasting._fit(samples, forecasting.POINT_FEATURES, 0.1)).count("Exchange") == 1
+
+
 def test_weather_is_brought_to_the_hours(large):
     times = large.range(9).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), F.col("id").alias("v"))
     assert operators(asof_by_time(times.select("ts"), "ts", times.toDF("at", "v"), "at"))[1:3] == ["Project", "BroadcastHashJoin"]

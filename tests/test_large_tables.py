@@ -32,6 +32,16 @@ def test_price_lines_are_sorted_once(spark):
     assert operators(price_files.latest_download_lines(lines)).count("Sort") == 1
 
 
+def test_price_lines_are_parsed_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(price_files, "LINES_PER_TASK", 10)
+    lines = spark.range(200).select(
+        F.format_string("marginalpdbc_A%d_20290102.1", F.col("id") % 50).alias("file_name"), F.col("id").cast("int").alias("line_no"), F.lit("*").alias("line"),
+        F.lit(dt.datetime(2029, 1, 2)).cast("timestamp_ntz").alias("fetched_at"))
+    parsed = price_files.latest_download_lines(lines, price_files.parse_tasks(lines))
+    assert parsed.rdd.getNumPartitions() == 21 and parsed.count() == 200
+    assert price_files.parse_tasks(lines.limit(20)) is None
+
+
 def test_forecast_samples_and_their_fit_take_one_shuffle(spark):
     hours = spark.range(200).select(F.lit("A").alias("area"), F.col("id").alias("t"), *[
         F.rand(i).alias(c) for i, c in enumerate(["da_es", "id_avg_es", "spread", "demand"])])

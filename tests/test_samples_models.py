@@ -199,6 +199,11 @@ def test_quantile_forecast_coverage_and_pinball(feats):
     assert pinball(q) <= pinball(naive)
 
 
+def test_quantile_job_reads_every_column_that_it_needs(spark, sf0001):
+    found = FC.quantile_forecast(spark, sf0001)
+    assert {r.quantile for r in found.select("quantile").distinct().collect()} == set(FC.QUANTILES)
+
+
 def test_gaussian_forecast_beats_day_before_baseline(feats):
     g = daily_normal.normal_forecasts(feats)
     assert g.agg(F.min("scale")).first()[0] >= daily_normal.MIN_SCALE

@@ -55,6 +55,14 @@ def test_weather_on_market_hours(spark, data_dir, folder):
         assert np.allclose(np.array(row["weather"], float), np.array(values, float), equal_nan=True)
 
 
+def test_stored_weather_holds_each_value_once(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "work_path", lambda spark, name: f"{tmp_path}/{name}")
+    root = os.path.join(data_dir, "sf0.001")
+    features.weather_feature_join(spark, root)
+    names = features.site_columns(spark, root)[1]
+    assert spark.read.parquet(f"{tmp_path}/weather_features").columns == ["area", "delivery_date", "hour", "ts", "valid_time", *names]
+
+
 def test_correlations_by_hand(spark):
     draw = np.random.default_rng(3).normal(size=(50, 2))
     rows = [("A", float(a), float(a - b), None, [float(b), 0.1, None if i else 1.0]) for i, (a, b) in enumerate(draw)]

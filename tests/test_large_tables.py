@@ -49,6 +49,14 @@ def test_forecast_samples_and_their_fit_take_one_shuffle(spark):
     assert operators(forecasting._fit(samples, forecasting.POINT_FEATURES, 0.1)).count("Exchange") == 1
 
 
+def test_forecast_samples_are_built_in_more_tasks_when_there_are_more_hours(spark, monkeypatch):
+    monkeypatch.setattr(forecasting, "HOURS_PER_TASK", 10)
+    hours = spark.range(200).select((F.col("id") % 50).cast("string").alias("area"), F.col("id").alias("t"), *[
+        F.lit(1.0).alias(c) for c in ["da_es", "id_avg_es", "spread", "demand"]])
+    built = forecasting.hour_table(hours)
+    assert built.rdd.getNumPartitions() == 21 and built.count() == 200
+
+
 def test_weather_is_brought_to_the_hours(large):
     times = large.range(9).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), F.col("id").alias("v"))
     assert operators(asof_by_time(times.select("ts"), "ts", times.toDF("at", "v"), "at"))[1:3] == ["Project", "BroadcastHashJoin"]

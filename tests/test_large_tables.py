@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voltframe.plans import forecasting
 from voltframe.plans.features import asof_by_time
 from voltframe.sources import price_files
+from voltframe.streaming import prices as price_stream
 from voltframe.streaming.upsert import logged_rows
 from tests.plans import operators
 
@@ -42,6 +43,35 @@ def test_price_lines_are_parsed_in_more_tasks_when_there_are_more(spark, monkeyp
     assert price_files.parse_tasks(lines.limit(20)) is None
 
 
+def price_lines(spark):
+    """Day-ahead lines of 20 days, made up for the test."""
+    return spark.range(20).select(
+        F.format_string("marginalpdbc_A_202901%02d.1", F.col("id") + 1).alias("file_name"), F.lit(2).alias("line_no"),
+        F.format_string("2029;01;%02d;1;10.0;20.0;", F.col("id") + 1).alias("line"), F.lit(dt.datetime(2029, 1, 2)).cast("timestamp_ntz").alias("fetched_at"))
+
+
+def test_all_tasks_share_the_lines_of_an_arriving_file(spark, monkeypatch, tmp_path):
+    tasks = []
+    monkeypatch.setattr(price_stream, "upsert_batch", lambda batch, *_: tasks.append(batch.rdd.getNumPartitions()))
+    price_lines(spark).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        price_stream.run_price_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.set(key, before)
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
+def test_a_batch_parses_its_lines_once_for_all_tables(spark, monkeypatch, tmp_path):
+    written = {}
+    monkeypatch.setattr(price_stream, "overwrite_partitions", lambda df, path, *_: written.update({path.rsplit("/")[-1]: df}))
+    price_stream.upsert_batch(price_lines(spark), str(tmp_path), "b0")
+    assert written.keys() == {"prices", "rejects"} and written["prices"].count() == 20
+    assert not any("Window" in operators(df) for df in written.values())
+
+
 def test_forecast_samples_and_their_fit_take_one_shuffle(spark):
     hours = spark.range(200).select(F.lit("A").alias("area"), F.col("id").alias("t"), *[
         F.rand(i).alias(c) for i, c in enumerate(["da_es", "id_avg_es", "spread", "demand"])])
